@@ -39,9 +39,7 @@ def _norm(v):
         return v
     if isinstance(v, (float, decimal.Decimal)):
         f = float(v)
-        if math.isnan(f):
-            return "NaN"
-        return round(f, 6) if abs(f) < 1e9 else float(f"{f:.12g}")
+        return "NaN" if math.isnan(f) else f
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     return v
@@ -52,14 +50,27 @@ def norm_rows(rows) -> list[tuple]:
 
 
 def _key(r):
-    return tuple((v is None, str(type(v)), v if v is not None else 0) for v in r)
+    # Floats sort on a coarse rounding so that last-digit differences
+    # between engines do not reorder rows.
+    return tuple((v is None, str(type(v)),
+                  round(v, 3) if isinstance(v, float) else (v if v is not None else 0))
+                 for v in r)
+
+
+def _close(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-6)
+    return x == y
 
 
 def same_rows(a, b, ordered: bool = False) -> bool:
     na, nb = norm_rows(a), norm_rows(b)
     if not ordered:
         na, nb = sorted(na, key=_key), sorted(nb, key=_key)
-    return na == nb
+    if len(na) != len(nb):
+        return False
+    return all(len(ra) == len(rb) and all(_close(x, y) for x, y in zip(ra, rb))
+               for ra, rb in zip(na, nb))
 
 
 def diff(a, b, limit: int = 10) -> str:
