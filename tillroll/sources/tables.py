@@ -78,3 +78,10 @@ def run_sql(spark: SparkSession, text: str, tables: dict[str, DataFrame]) -> Dat
     for view, df in tables.items():
         df.createOrReplaceTempView(view)
     return spark.sql(text)
+
+
+def rename_positional(df: DataFrame, names: list[str]) -> DataFrame:
+    """Replace every column name by position; a list of another length is an error."""
+    if len(names) != len(df.columns):
+        raise ValueError(f"{len(names)} names given for {len(df.columns)} columns")
+    return df.toDF(*names)
