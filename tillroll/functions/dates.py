@@ -39,7 +39,10 @@ def order_day(text: Column | str) -> Column:
     `` 2021-10-05`` and ``0000-00-00`` give null. No time zone applies.
     """
     head = F.substring(_col(text), 1, 10)
-    return F.when(head.rlike(DAY_TEXT), F.try_to_date(head, "yyyy-MM-dd"))
+    # The shape test pins the exact form (fixed-width digits, no sign, no
+    # spaces); the cast then only has to reject impossible dates, and it is
+    # far cheaper than a pattern-driven formatter.
+    return F.when(head.rlike(DAY_TEXT), head.try_cast("date"))
 
 
 def strict_order_ts(text: Column | str) -> Column:
@@ -130,11 +133,13 @@ class Period:
         return out
 
     def text_prefilter(self, text: Column | str) -> Column:
-        """Necessary condition on the raw date text, pushed down to Parquet.
+        """Condition on the raw date text, pushed down to Parquet.
 
         A valid text starts with the day itself in fixed-width digits, so
-        its string order is its calendar order: every row whose parsed day
-        lies in ``[s, e)`` has ``s <= text < e`` as strings.
+        its string order is its calendar order: a row whose parsed day lies
+        in ``[s, e)`` has ``s <= text < e`` as strings, and conversely a row
+        passing this test whose text parses has its day in the period. The
+        exact period test is therefore this filter plus "the day parses".
         """
         t = _col(text)
         tests = [(t >= F.lit(s.isoformat())) & (t < F.lit(e.isoformat())) for s, e in self.ranges]

@@ -30,13 +30,15 @@ def with_day(orders: DataFrame, text_col: str = "order_date", name: str = DAY) -
 def keep_period(orders: DataFrame, period: Period, text_col: str = "order_date") -> DataFrame:
     """Order lines whose parsed day lies in ``period``; all columns unchanged.
 
-    Two filters: the string range on the raw text reaches the Parquet scan
-    and skips row groups; the exact test on the parsed day decides.
+    The string range on the raw text reaches the Parquet scan and skips
+    row groups; among the rows it keeps, the day lies in the period
+    exactly when the text parses (see ``Period.text_prefilter``), so each
+    row is parsed once here.
     """
     src = orders.schema[text_col].dataType
     if isinstance(src, T.DateType):
         return orders.where(period.contains(F.col(text_col)))
-    return orders.where(period.text_prefilter(text_col) & period.contains(order_day(text_col)))
+    return orders.where(period.text_prefilter(text_col) & order_day(text_col).isNotNull())
 
 
 def money(c: str) -> F.Column:

@@ -163,29 +163,30 @@ def yoy_all_years(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Year-over-year change per name for every pair of consecutive years.
 
     A pair (Y-1, Y) is reported when both years hold a line with a valid
-    day. Each (name, year) total contributes once as the current year of
-    its own pair and once as the base of the next, so one aggregate builds
-    every pair without joining the table to itself.
+    day. Each (name, year) total is expanded into two pair rows, once as
+    the current year of its own pair and once as the base of the next, so
+    one aggregate builds every pair without joining the table to itself.
+    Which pairs have lines on both sides is a year-level aggregate of the
+    same rows: one row per year, broadcast to filter the pairs.
     """
     sku = sku_year_units(orders, None)
-    years = sku.groupBy("year").agg(F.lit(1).alias("has")).select("year")
     named = attach_names(sku, products)
     by_name = named.groupBy("sku_name", "year").agg(F.sum("units").alias("units"))
-    as_current = by_name.select("sku_name", F.col("year").alias("current_year"),
-                                F.lit(None).cast("bigint").alias("b"), F.col("units").alias("c"))
-    as_base = by_name.select("sku_name", (F.col("year") + 1).alias("current_year"),
-                             F.col("units").alias("b"), F.lit(None).cast("bigint").alias("c"))
-    pairs = as_current.unionByName(as_base)
-    # Both years of the pair must hold lines: a small semi join on the
-    # calendar years present (one row per year).
-    cur_years = years.select(F.col("year").alias("current_year"))
-    prev_years = years.select((F.col("year") + 1).alias("current_year"))
-    valid = cur_years.join(prev_years, "current_year", "left_semi")
-    pairs = pairs.join(F.broadcast(valid), "current_year", "left_semi")
+    empty = F.lit(None).cast("bigint")
+    pairs = by_name.select("sku_name", F.inline(F.array(
+        F.struct(F.col("year").alias("current_year"), empty.alias("b"),
+                 F.col("units").alias("c"), F.lit(False).alias("as_base")),
+        F.struct((F.col("year") + 1).alias("current_year"), F.col("units").alias("b"),
+                 empty.alias("c"), F.lit(True).alias("as_base")))))
+    years = (pairs.groupBy("current_year")
+             .agg(F.max("as_base").alias("has_base"), F.min("as_base").alias("only_base"))
+             .where(F.col("has_base") & ~F.col("only_base"))
+             .select("current_year"))
     named_col = F.col("sku_name").isNotNull()
     agg = pairs.groupBy("current_year", "sku_name").agg(
         F.sum(F.when(named_col, F.col("b"))).alias("b"),
         F.sum(F.when(named_col, F.col("c"))).alias("c"))
+    agg = agg.join(F.broadcast(years), "current_year", "left_semi")
     b = F.coalesce(F.col("b"), F.lit(0)).cast("bigint")
     c = F.coalesce(F.col("c"), F.lit(0)).cast("bigint")
     return agg.select(
