@@ -9,7 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.dates import Period
+from tillroll.operators import heavy_hitters
 from tillroll.operators import products as ops
+from tillroll.operators.orders import keep_period, with_day
 from tillroll.plans.oracle_sql import day_of
 from tillroll.sources.tables import orders_table, products_table
 
@@ -67,6 +70,27 @@ def top_products(spark: SparkSession, folder: str,
                       F.col("units").cast("bigint"))
 
 
+def top_products_approx(spark: SparkSession, folder: str,
+                        years: tuple[int, ...] = (BASE_YEAR, CURRENT_YEAR), k: int = TOP_K,
+                        epsilon: float = 0.001) -> DataFrame:
+    """Approximate ``k`` best sellers per year, each estimate within ``epsilon`` of the year's units.
+
+    Order lines get their product names by the same left join as
+    ``join_orders_products``; each task then keeps a bounded heavy-hitter
+    summary per year, and the summaries are merged (see
+    ``tillroll.operators.heavy_hitters``).
+    """
+    orders, products = _tables(spark, folder)
+    counted = with_day(keep_period(orders, Period.years(list(years)))
+                       .select("order_date", "sku_id", "qty_ordered"))
+    names = products.select("product_id", "sku_name")
+    lines = counted.join(names, counted["sku_id"] == names["product_id"], "left") \
+        .select(F.year("order_day").alias("year"), "sku_name", "qty_ordered")
+    top = heavy_hitters.approx_top(lines, "year", "sku_name", "qty_ordered", k, epsilon)
+    return top.select(F.col("year").cast("int"), F.col("rank").cast("int"), "sku_name",
+                      F.col("weight").cast("bigint").alias("units"))
+
+
 def product_universe(spark: SparkSession, folder: str,
                      base: int = BASE_YEAR, current: int = CURRENT_YEAR) -> DataFrame:
     """Distinct names sold in either year."""
