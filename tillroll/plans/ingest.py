@@ -14,7 +14,7 @@ from tillroll.plans.oracle_sql import day_of
 from tillroll.schemas import CUSTOMER_SCHEMA, ORDER_SCHEMA, PRODUCT_SCHEMA
 from tillroll.sources import conform, dumps
 from tillroll.sources.tables import (
-    append_table, customers_table, dump_lines_table, orders_table, products_table,
+    append_table, customers_table, dump_lines_table, orders_table, products_table, qualified,
     recreate_table, run_sql,
 )
 
@@ -28,7 +28,7 @@ def load(rows: DataFrame, table: str, schema) -> DataFrame:
     spark = rows.sparkSession
     recreate_table(spark, table, schema)
     append_table(rows, table)
-    return spark.table(table)
+    return spark.table(qualified(spark, table))
 
 
 def load_order_lines(spark: SparkSession, folder: str, table: str = ORDER_TABLE) -> DataFrame:

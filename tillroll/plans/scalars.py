@@ -14,7 +14,7 @@ from tillroll.functions.dates import Period
 from tillroll.operators.orders import DAY, keep_period, with_day
 from tillroll.plans.oracle_sql import day_of, day_type_of, mean2
 from tillroll.schemas import ORDER_COLUMNS
-from tillroll.sources.tables import dump_lines_table, orders_table
+from tillroll.sources.tables import dump_lines_table, orders_table, run_sql
 
 Q4_2021 = Period.months(2021, [10, 11, 12])
 YEAR_2022 = Period.year(2022)
@@ -131,8 +131,7 @@ def cte_compose(spark: SparkSession, folder: str) -> DataFrame:
     The daily table is defined once and read twice: per day type over the
     quarter and per month and day type. Columns: period, type, avg_sales, days.
     """
-    orders_table(spark, folder).createOrReplaceTempView("order_detail")
-    return spark.sql(CTE_COMPOSE_SPARK_SQL)
+    return run_sql(spark, CTE_COMPOSE_SPARK_SQL, {"order_detail": orders_table(spark, folder)})
 
 
 def round_money(spark: SparkSession, folder: str) -> DataFrame:

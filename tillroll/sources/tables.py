@@ -38,14 +38,26 @@ def _quoted(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
+def qualified(spark: SparkSession, name: str) -> str:
+    """``name`` qualified with the current database.
+
+    A qualified name always means the catalog table, even while a
+    temporary view of the same short name exists.
+    """
+    if "." in name:
+        return name
+    return f"{spark.catalog.currentDatabase()}.{name}"
+
+
 def recreate_table(spark: SparkSession, name: str, schema: T.StructType) -> DataFrame:
     """Drop ``name`` if present and create it empty with exactly ``schema``.
 
     Running it twice leaves the same state: an empty Parquet catalog table.
     """
-    spark.sql(f"DROP TABLE IF EXISTS {_quoted(name)}")
-    spark.sql(f"CREATE TABLE {_quoted(name)} ({ddl(schema)}) USING parquet")
-    return spark.table(name)
+    full = qualified(spark, name)
+    spark.sql(f"DROP TABLE IF EXISTS {_quoted(full)}")
+    spark.sql(f"CREATE TABLE {_quoted(full)} ({ddl(schema)}) USING parquet")
+    return spark.table(full)
 
 
 def append_table(df: DataFrame, name: str) -> None:
@@ -55,7 +67,7 @@ def append_table(df: DataFrame, name: str) -> None:
     cast to the table's types by the ANSI store rules, so a lossy or
     impossible conversion fails instead of writing nulls.
     """
-    df.write.mode("append").saveAsTable(name)
+    df.write.mode("append").saveAsTable(qualified(df.sparkSession, name))
 
 
 def overwrite_table(df: DataFrame, name: str) -> DataFrame:
@@ -65,19 +77,30 @@ def overwrite_table(df: DataFrame, name: str) -> DataFrame:
     so a table that ``df`` itself reads is never read while being replaced.
     """
     spark = df.sparkSession
-    staging = f"{name}__staging"
+    full = qualified(spark, name)
+    staging = f"{full}__staging"
     spark.sql(f"DROP TABLE IF EXISTS {_quoted(staging)}")
     df.write.mode("overwrite").format("parquet").saveAsTable(staging)
-    spark.sql(f"DROP TABLE IF EXISTS {_quoted(name)}")
-    spark.sql(f"ALTER TABLE {_quoted(staging)} RENAME TO {_quoted(name)}")
-    return spark.table(name)
+    spark.sql(f"DROP TABLE IF EXISTS {_quoted(full)}")
+    spark.sql(f"ALTER TABLE {_quoted(staging)} RENAME TO {_quoted(full)}")
+    return spark.table(full)
 
 
 def run_sql(spark: SparkSession, text: str, tables: dict[str, DataFrame]) -> DataFrame:
-    """Register ``tables`` as temporary views under their names and run ``text``."""
+    """Run ``text`` with ``tables`` visible as temporary views under their names.
+
+    The statement is analysed while the views exist; they are dropped
+    afterwards, so they never shadow catalog tables of the same names.
+    Views of those names that existed before are replaced.
+    """
     for view, df in tables.items():
         df.createOrReplaceTempView(view)
-    return spark.sql(text)
+    try:
+        result = spark.sql(text)
+    finally:
+        for view in tables:
+            spark.catalog.dropTempView(view)
+    return result
 
 
 def rename_positional(df: DataFrame, names: list[str]) -> DataFrame:
