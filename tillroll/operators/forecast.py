@@ -98,6 +98,24 @@ def horizon(months: tuple[int, ...] = QUARTER_MONTHS, offset: int = 0) -> F.Colu
                               F.lit(m + offset).alias("x")) for m in months])
 
 
+def target_months(years: DataFrame, months: tuple[int, ...] = QUARTER_MONTHS,
+                  continued_offset: int = 12) -> DataFrame:
+    """The forecast months after each training year in ``years`` (column ``year``).
+
+    Columns: train_year, forecast_year, month_id, month (English name), and
+    x_continued, the month's index continued past the training year.
+    """
+    first, last = min(months), max(months)
+    rows = years.select(F.col("year").alias("train_year"),
+                        F.explode(F.sequence(F.lit(first), F.lit(last))).alias("month_id"))
+    rows = rows.where(F.col("month_id").isin(list(months)))
+    return rows.select(
+        "train_year", (F.col("train_year") + 1).alias("forecast_year"), "month_id",
+        F.date_format(F.make_date(F.col("train_year") + 1, F.col("month_id"), F.lit(1)), "MMMM")
+         .alias("month"),
+        (F.col("month_id") + continued_offset).alias("x_continued"))
+
+
 def predict(model: DataFrame, months: tuple[int, ...] = QUARTER_MONTHS,
             offset: int = 0, keep: list[str] | None = None) -> DataFrame:
     """One row per target month: (month, predicted_sales) from each model row.

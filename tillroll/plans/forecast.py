@@ -81,6 +81,13 @@ def forecast_every_year(spark: SparkSession, folder: str) -> DataFrame:
                       "intercept", "mae", "rmse", "april", "may", "june")
 
 
+def forecast_horizon(spark: SparkSession, folder: str) -> DataFrame:
+    """April to June after every year with orders: month numbers, names, continued index."""
+    years = ops.year_month_units(orders_table(spark, folder)).select("year").distinct()
+    out = ops.target_months(years)
+    return out.select(*[F.col(c).cast("int") if c != "month" else F.col(c) for c in out.columns])
+
+
 def product_trend_fit(spark: SparkSession, folder: str, year: int = TRAIN_YEAR) -> DataFrame:
     """A trend line over the year's monthly units for every product name."""
     orders, products = orders_table(spark, folder), products_table(spark, folder)
@@ -171,6 +178,16 @@ SELECT CAST(s.year AS INTEGER) AS year, CAST(s.months AS BIGINT) AS months, s.sl
 FROM model s JOIN err e USING (year)
 """
 
+FORECAST_HORIZON_SQL = f"""
+WITH years AS (
+  SELECT DISTINCT year({day_of()}) AS y FROM order_detail WHERE {day_of()} IS NOT NULL
+)
+SELECT CAST(y AS INTEGER) AS train_year, CAST(y + 1 AS INTEGER) AS forecast_year,
+       CAST(m AS INTEGER) AS month_id, strftime(make_date(CAST(y + 1 AS INTEGER), m, 1), '%B') AS month,
+       CAST(m + 12 AS INTEGER) AS x_continued
+FROM years, (VALUES (4), (5), (6)) t(m)
+"""
+
 PRODUCT_TREND_FIT_SQL = f"""
 WITH lines AS (
   SELECT {day_of()} AS order_day, sku_id, qty_ordered FROM order_detail

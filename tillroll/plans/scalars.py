@@ -70,6 +70,16 @@ def extract_year_month(spark: SparkSession, folder: str) -> DataFrame:
                                        F.month(DAY).alias("month"))
 
 
+def extract_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct order day with its calendar year."""
+    return _days(spark, folder).select(DAY, F.year(DAY).alias("year"))
+
+
+def extract_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct order day with its month number, 1 to 12."""
+    return _days(spark, folder).select(DAY, F.month(DAY).alias("month"))
+
+
 def calendar_attributes(spark: SparkSession, folder: str) -> DataFrame:
     """Every order line with year, month number, month name and weekday name."""
     o = with_day(orders_table(spark, folder).select("order_id", "order_date"))
@@ -206,6 +216,10 @@ SELECT order_day, CAST(year(order_day) AS INTEGER) AS year,
        CAST(month(order_day) AS INTEGER) AS month FROM days
 """
 
+EXTRACT_YEAR_SQL = _DAYS + "\nSELECT order_day, CAST(year(order_day) AS INTEGER) AS year FROM days"
+
+EXTRACT_MONTH_SQL = _DAYS + "\nSELECT order_day, CAST(month(order_day) AS INTEGER) AS month FROM days"
+
 CALENDAR_ATTRIBUTES_SQL = f"""
 WITH d AS (SELECT order_id, order_date, {_DAY} AS day FROM order_detail)
 SELECT order_id, order_date, CAST(year(day) AS INTEGER) AS year,

@@ -30,12 +30,6 @@ def whole_number(c: Column, text: bool) -> Column:
     return c.cast(T.DecimalType(38, 10)).cast("bigint") if text else c.cast("bigint")
 
 
-def price_from_text(c: Column) -> Column:
-    """A price text as DECIMAL(18,4); null, empty, missing tokens and non-numbers give null."""
-    ok = c.isNotNull() & ~c.isin(MISSING_TOKENS) & c.rlike(DECIMAL_TEXT)
-    return F.when(ok, c.try_cast(MONEY))
-
-
 def conform_orders(raw: DataFrame) -> DataFrame:
     """Typed order lines: parsed day, DECIMAL(18,4) money, every row kept.
 
@@ -57,15 +51,42 @@ def conform_orders(raw: DataFrame) -> DataFrame:
     return raw.select(*cols)
 
 
+def conform_types(raw: DataFrame, schema: T.StructType,
+                  null_tokens: dict[str, list[str]] | None = None) -> DataFrame:
+    """Coerce ``raw``'s columns (matched by name) to ``schema``'s types.
+
+    ``null_tokens`` names, per column, the exact texts that mean "missing"
+    and become null before conversion. Text into a number must denote a
+    decimal number, else it is null; text into text is copied unchanged.
+    Every row is kept.
+    """
+    null_tokens = null_tokens or {}
+    cols = []
+    for f in schema.fields:
+        c = F.col(f"`{f.name}`")
+        text_in = isinstance(raw.schema[f.name].dataType, T.StringType)
+        tokens = null_tokens.get(f.name, [])
+        if text_in and tokens:
+            c = F.when(~c.isin(tokens), c)
+        if text_in and isinstance(f.dataType, (T.DecimalType, T.DoubleType, T.FloatType)):
+            c = F.when(c.rlike(DECIMAL_TEXT), c.try_cast(f.dataType))
+        elif text_in and isinstance(f.dataType, (T.LongType, T.IntegerType, T.ShortType)):
+            c = F.when(c.rlike(DECIMAL_TEXT), c.try_cast(T.DecimalType(38, 10)))
+        cols.append(c.cast(f.dataType).alias(f.name))
+    return raw.select(*cols)
+
+
+# Texts that mean "missing" in each product column.
+PRODUCT_NULL_TOKENS = {
+    "original_price": MISSING_TOKENS + [""],
+    "discounted_price": MISSING_TOKENS + [""],
+    "category": ["None"],
+}
+
+
 def conform_products(raw: DataFrame) -> DataFrame:
     """Typed product rows: text prices to decimals, missing tokens to null, names untouched."""
-    return raw.select(
-        F.col("product_id").cast("string").alias("product_id"),
-        F.col("sku_name").cast("string").alias("sku_name"),
-        price_from_text(F.col("original_price").cast("string")).alias("original_price"),
-        price_from_text(F.col("discounted_price").cast("string")).alias("discounted_price"),
-        F.when(F.col("category") != "None", F.col("category")).cast("string").alias("category"),
-    ).select(*[F.col(f.name).cast(f.dataType) for f in PRODUCT_SCHEMA.fields])
+    return conform_types(raw, PRODUCT_SCHEMA, PRODUCT_NULL_TOKENS)
 
 
 def timestamp_from_text(c: Column) -> Column:
