@@ -115,6 +115,35 @@ def yoy(name_units: DataFrame, base: int, current: int,
                           (c - b).alias("sales_difference"))
 
 
+def attach_categories(sku_units: DataFrame, products: DataFrame) -> DataFrame:
+    """Left join of per-sku sums to product rows: adds ``category``.
+
+    The category text ``None`` (how the product export writes a missing
+    category) and unknown products both give the null category.
+    """
+    cats = products.select("product_id",
+                           F.when(F.col("category") != "None", F.col("category")).alias("category"))
+    joined = sku_units.join(cats, sku_units["sku_id"] == cats["product_id"], "left")
+    return joined.drop("product_id")
+
+
+def category_yoy(orders: DataFrame, products: DataFrame, base: int, current: int) -> DataFrame:
+    """Units per category in two years and their change; absent counts as zero.
+
+    Same counting as the per-name change (a repeated product row counts a
+    line again), grouped by category, with the null category reported with
+    its real totals: a missing category is a group worth seeing here.
+    """
+    named = attach_categories(sku_year_units(orders, [base, current]), products)
+    agg = named.groupBy("category").agg(
+        F.sum(F.when(F.col("year") == base, F.col("units"))).alias("b"),
+        F.sum(F.when(F.col("year") == current, F.col("units"))).alias("c"))
+    b = F.coalesce(F.col("b"), F.lit(0)).cast("bigint")
+    c = F.coalesce(F.col("c"), F.lit(0)).cast("bigint")
+    return agg.select("category", b.alias(f"sales_{base}"), c.alias(f"sales_{current}"),
+                      (c - b).alias("sales_difference"))
+
+
 def lowest_first(table: DataFrame) -> DataFrame:
     """Change ascending, ties by name ascending with null first."""
     return table.orderBy(F.col("sales_difference").asc(), F.col("sku_name").asc_nulls_first())

@@ -147,6 +147,14 @@ def format_text(spark: SparkSession, folder: str,
     return ops.sold_sentence(yoy_difference(spark, folder, base, current), base, current)
 
 
+def category_yoy_difference(spark: SparkSession, folder: str,
+                            base: int = BASE_YEAR, current: int = CURRENT_YEAR) -> DataFrame:
+    """Units per product category in both years and their change, lowest change first."""
+    orders, products = _tables(spark, folder)
+    out = ops.category_yoy(orders, products, base, current)
+    return out.orderBy(F.col("sales_difference").asc(), F.col("category").asc_nulls_first())
+
+
 def yoy_difference_all_years(spark: SparkSession, folder: str) -> DataFrame:
     """The yearly change per name for every pair of consecutive years."""
     orders, products = _tables(spark, folder)
@@ -275,3 +283,21 @@ SELECT CAST(cy - 1 AS INTEGER) AS base_year, CAST(cy AS INTEGER) AS current_year
        sb AS sales_base, sc AS sales_current, sc - sb AS sales_difference
 FROM z
 """
+
+CATEGORY_YOY_DIFFERENCE_SQL = f"""
+WITH lines AS (
+  SELECT {day_of()} AS order_day, sku_id, qty_ordered FROM order_detail
+), joined AS (
+  SELECT year(l.order_day) AS y, l.qty_ordered,
+         CASE WHEN p.category <> 'None' THEN p.category END AS category
+  FROM lines l LEFT JOIN sku_detail p ON l.sku_id = p.product_id
+  WHERE year(l.order_day) IN (2021, 2022)
+), agg AS (
+  SELECT category,
+         CAST(COALESCE(SUM(qty_ordered) FILTER (WHERE y = 2021), 0) AS BIGINT) AS sales_2021,
+         CAST(COALESCE(SUM(qty_ordered) FILTER (WHERE y = 2022), 0) AS BIGINT) AS sales_2022
+  FROM joined GROUP BY category
+)
+SELECT category, sales_2021, sales_2022, sales_2022 - sales_2021 AS sales_difference
+FROM agg ORDER BY sales_difference ASC, category ASC NULLS FIRST
+"""
