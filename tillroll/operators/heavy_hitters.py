@@ -30,20 +30,25 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _prune(summary: pd.DataFrame, group: str, key: str, capacity: int) -> pd.DataFrame:
-    """Misra-Gries reduction per group: keep the ``capacity`` largest, lowered by the next one."""
-    parts = []
-    for _, part in summary.groupby(group, sort=False, dropna=False):
-        if len(part) > capacity:
-            part = part.sort_values("weight", ascending=False, kind="stable")
-            cut = part["weight"].iloc[capacity]
-            part = part.iloc[:capacity].copy()
-            part["weight"] = part["weight"] - cut
-        parts.append(part)
-    return pd.concat(parts, ignore_index=True) if parts else summary
+def _summariser(group: str, key: str, weight: str, capacity: int):
+    """The per-task function; everything it needs is defined inside it.
 
+    Being a closure, it is shipped to the executors by value, so workers
+    need pandas but not this package.
+    """
+    def prune(summary: pd.DataFrame) -> pd.DataFrame:
+        # Misra-Gries reduction per group: keep the `capacity` largest
+        # counters, each lowered by the next largest one.
+        parts = []
+        for _, part in summary.groupby(group, sort=False, dropna=False):
+            if len(part) > capacity:
+                part = part.sort_values("weight", ascending=False, kind="stable")
+                cut = part["weight"].iloc[capacity]
+                part = part.iloc[:capacity].copy()
+                part["weight"] = part["weight"] - cut
+            parts.append(part)
+        return pd.concat(parts, ignore_index=True) if parts else summary
 
-def _summarise(group: str, key: str, weight: str, capacity: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         acc = None
         for pdf in batches:
@@ -55,9 +60,10 @@ def _summarise(group: str, key: str, weight: str, capacity: int):
                 part = pd.concat([acc, part], ignore_index=True)
             acc = (part.groupby([group, key], dropna=False, sort=False, as_index=False)
                    [["weight", "weighed"]].sum())
-            acc = _prune(acc, group, key, capacity)
+            acc = prune(acc)
         if acc is not None and len(acc):
             yield acc
+
     return run
 
 
@@ -75,7 +81,7 @@ def approx_top(rows: DataFrame, group: str, key: str, weight: str, k: int,
         T.StructField("weighed", T.LongType(), True),
     ])
     summaries = rows.select(group, key, weight).mapInPandas(
-        _summarise(group, key, weight, capacity), schema)
+        _summariser(group, key, weight, capacity), schema)
     merged = summaries.groupBy(group, key).agg(F.sum("weight").alias("weight"),
                                                F.sum("weighed").alias("weighed"))
     estimate = F.when(F.col("weighed") > 0, F.col("weight"))
