@@ -57,27 +57,13 @@ def odd(data_root) -> str:
     return os.path.join(data_root, "odd")
 
 
-ORDER_DDL = ("order_id string, customer_id string, order_date string, sku_id string, "
-             "price double, qty_ordered bigint, before_discount double, discount double, "
-             "after_discount double, is_gross int, is_valid int, is_net int, payment_id string")
-PRODUCT_DDL = ("product_id string, sku_name string, original_price string, "
-               "discounted_price string, category string")
-
-
-def order_row(sku, day, qty, gross, order_id="O1"):
-    """A raw order line with only the fields the analyses read filled in."""
-    return (order_id, "C1", day, sku, None, qty, gross, 0.0, gross, 1, 1, 1, "PM01")
-
-
-def product_row(pid, name, price="10", category="Home"):
-    return (pid, name, price, price, category)
-
-
 @pytest.fixture
 def make_tables(spark, scratch):
     """Write small order and product tables to a fresh folder and return it."""
     import uuid
 
+    from builders import ORDER_DDL, PRODUCT_DDL
+
     def build(orders, products=()):
         folder = os.path.join(scratch, f"tables-{uuid.uuid4().hex}")
         spark.createDataFrame(list(orders), ORDER_DDL).coalesce(1) \

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pandas as pd
 import pytest
 
-from conftest import order_row, product_row
+from builders import order_row, product_row
 from tillroll.operators.heavy_hitters import approx_top
 from tillroll.plans import decline
 

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import order_row
+from builders import order_row
 from tillroll.functions.dates import Period, order_day, strict_order_ts
 from tillroll.plans import scalars
 

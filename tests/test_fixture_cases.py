@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from conftest import order_row, product_row
+from builders import order_row, product_row
 from tillroll.plans import daytype, decline, forecast
 
 PRODUCTS = [

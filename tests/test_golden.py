@@ -6,7 +6,7 @@ from decimal import Decimal
 
 import pytest
 
-from conftest import order_row
+from builders import order_row
 from tillroll.operators import daytype as ops
 from tillroll.plans import forecast
 

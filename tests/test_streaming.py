@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from conftest import ORDER_DDL, order_row, product_row
+from builders import ORDER_DDL, order_row, product_row
 from oracle import same_rows
 from tillroll.operators import daytype, products
 from tillroll.sources.conform import conform_orders
