@@ -33,8 +33,8 @@ def test_fact_table_is_scanned_once(spark, sf001, query):
 
 def test_units_are_summed_per_product_before_the_join(spark, sf001):
     plan = plan_text(decline.yoy_difference(spark, sf001))
-    join_at = plan.index("Join")
-    assert "partial_sum(qty_ordered" in plan[join_at:]
+    below_join = plan[plan.index("Join"):].splitlines()
+    assert any("partial_sum(" in line and "qty_ordered" in line for line in below_join)
 
 
 @pytest.mark.parametrize("query", [daytype.daytype_avg_overall, decline.top_products,
@@ -45,6 +45,21 @@ def test_no_python_in_the_plan(spark, sf001, query):
         assert marker not in plan
 
 
+def test_sums_and_join_share_one_partitioning_when_sort_merging(spark, sf001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = decline.yoy_difference(spark, sf001)
+        df.collect()
+        final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" in final
+    # One shuffle of the per-product sums, one of the product table, one by name.
+    assert final.count("Exchange hashpartitioning") == 3, final
+
+
 def test_repartitioning_changes_no_result(spark, sf001, scratch):
     from oracle import same_rows
     path = os.path.join(scratch, "shuffled")

@@ -199,8 +199,9 @@ def per_product(named_sku_months: DataFrame, months: tuple[int, ...] = QUARTER_M
 
 def sku_month_units(orders: DataFrame, year: int) -> DataFrame:
     """(sku_id, month, units) of one year: the per-product pre-aggregate."""
+    from tillroll.operators.products import sums_per_key_and_bucket
+
     lines = with_day(keep_period(orders, Period.year(year))
                      .select("order_date", "sku_id", "qty_ordered"))
-    return (lines.where(F.col(DAY).isNotNull())
-            .groupBy("sku_id", F.month(DAY).alias("month"))
-            .agg(F.sum("qty_ordered").alias("units")))
+    return sums_per_key_and_bucket(lines, "sku_id", F.month(DAY), list(range(1, 13)),
+                                   "qty_ordered", "month").drop("lines")

@@ -26,6 +26,28 @@ from tillroll.operators.orders import DAY, keep_period, with_day
 NO_DATA_TEXT = "No data found for the selected years."
 
 
+def sums_per_key_and_bucket(rows: DataFrame, key: str, bucket: F.Column, buckets: list[int],
+                            value: str, bucket_name: str) -> DataFrame:
+    """Sum ``value`` per (key, bucket) for a known, short list of buckets.
+
+    One aggregate keyed by ``key`` alone carries a conditional sum and a
+    line count per bucket; the result is then unpivoted to one row per
+    (key, bucket) that has lines. Being grouped by ``key`` only, the output
+    stays hash-partitioned by it, so a following sort-merge join on
+    ``key`` needs no second shuffle. Columns: key, bucket_name, units
+    (null when every value is null), lines.
+    """
+    aggs = []
+    for b in buckets:
+        hit = bucket == F.lit(b)
+        aggs.append(F.sum(F.when(hit, F.col(value))).alias(f"units_{b}"))
+        aggs.append(F.count(F.when(hit, F.lit(1))).alias(f"lines_{b}"))
+    wide = rows.groupBy(key).agg(*aggs)
+    cells = F.array(*[F.struct(F.lit(b).alias(bucket_name), F.col(f"units_{b}").alias("units"),
+                               F.col(f"lines_{b}").alias("lines")) for b in buckets])
+    return wide.select(key, F.inline(cells)).where(F.col("lines") > 0)
+
+
 def sku_year_units(orders: DataFrame, years: list[int] | None) -> DataFrame:
     """Units per (sku_id, year) over lines whose day lies in ``years``.
 
@@ -36,6 +58,9 @@ def sku_year_units(orders: DataFrame, years: list[int] | None) -> DataFrame:
         orders = keep_period(orders, Period.years(years))
     lines = with_day(orders.select("order_date", "sku_id", "qty_ordered")) \
         .where(F.col(DAY).isNotNull())
+    if years is not None:
+        return sums_per_key_and_bucket(lines, "sku_id", F.year(DAY), sorted(set(years)),
+                                       "qty_ordered", "year")
     return (lines.groupBy("sku_id", F.year(DAY).alias("year"))
             .agg(F.sum("qty_ordered").alias("units"), F.count(F.lit(1)).alias("lines")))
 
