@@ -164,3 +164,11 @@ def test_half_cent_means_round_away_from_zero(spark, make_tables):
     f = make_tables([order_row("P1", "2021-10-04", 1, 0.01),
                      order_row("P1", "2021-10-05", 1, 0.02)], PRODUCTS)
     assert rows(daytype.daytype_avg_overall(spark, f)) == [("Weekday", 0.02)]
+
+
+def test_report_has_every_period_even_without_days(spark, make_tables):
+    from tillroll.plans import reports
+    f = make_tables([order_row("P1", "2021-11-06", 1, 8.0)], PRODUCTS)
+    got = rows(reports.daytype_report(spark, f))
+    assert got == [("October", None, None, None), ("November", None, 8.0, None),
+                   ("December", None, None, None), ("Quarter", None, 8.0, None)]

@@ -18,7 +18,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import WEEKDAY, WEEKEND, Period, day_type, month_name
+from tillroll.functions.dates import (
+    WEEKDAY, WEEKEND, Period, day_type, english_month, month_name,
+)
 from tillroll.operators.orders import DAY, keep_period, money, with_day
 
 # The verdict sentences of the campaign check.
@@ -122,12 +124,14 @@ def verdict(overall: DataFrame) -> DataFrame:
     )
 
 
-def period_summary(daily: DataFrame) -> DataFrame:
-    """One row per month of the period plus one for the whole period.
+def period_summary(daily: DataFrame, period: Period) -> DataFrame:
+    """One row per month of the period plus one for the whole period, in that order.
 
     Columns: period (month name, or ``Quarter`` for the whole period),
-    weekday_avg, weekend_avg, difference. Both levels come from one
-    aggregation over the daily table (a rollup on the month name).
+    weekday_avg, weekend_avg, difference; a period without days of a type
+    has a null average. Both levels come from one aggregation over the
+    daily table (a rollup on the month name); the period's own labels,
+    one row each, are joined on so that every period has its row.
     """
     totals = daily.where(F.col("daily_total").isNotNull())
     wd = F.when(F.col("day_type") == WEEKDAY, F.col("daily_total"))
@@ -136,15 +140,19 @@ def period_summary(daily: DataFrame) -> DataFrame:
         F.grouping("month_name").alias("is_total"),
         F.round(F.avg(wd), 2).alias("weekday_avg"),
         F.round(F.avg(we), 2).alias("weekend_avg"),
-        F.min(DAY).alias("first_day"),
-    )
-    return rolled.select(
+    ).select(
         F.when(F.col("is_total") == 1, F.lit(QUARTER_LABEL))
          .otherwise(F.col("month_name")).alias("period"),
-        "weekday_avg", "weekend_avg",
-        (F.col("weekend_avg") - F.col("weekday_avg")).alias("difference"),
-        "is_total", "first_day",
-    )
+        "weekday_avg", "weekend_avg")
+    labels = [english_month(m) for _, m in period.month_numbers()] + [QUARTER_LABEL]
+    spark = daily.sparkSession
+    periods = spark.createDataFrame([(name, i) for i, name in enumerate(labels)],
+                                    "period string, position int")
+    # The rolled-up side holds at most one row per month of the period, plus one.
+    joined = periods.join(F.broadcast(rolled), "period", "left")
+    return joined.orderBy("position").select(
+        "period", "weekday_avg", "weekend_avg",
+        (F.col("weekend_avg") - F.col("weekday_avg")).alias("difference"))
 
 
 def all_quarters(orders: DataFrame, measure: str = "before_discount") -> DataFrame:
