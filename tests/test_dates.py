@@ -13,7 +13,7 @@ from tillroll.plans import scalars
 
 GOOD = ["2021-10-05", "2021-10-02 23:30:00", "2020-02-29", None]
 BAD = ["2021-10-xx", "2021/10/05", "05-10-2021", "2021-1-5", "2021-11-31", " 2021-10-05",
-       "2021-10", "0000-00-00", "2021-02-29", "+2021-10-05", "2021-10-05T10:00:00"]
+       "2021-10", "0000-00-00", "0000-01-01", "2021-02-29", "+2021-10-05", "2021-10-05T10:00:00"]
 
 
 def test_lenient_day(spark):
@@ -65,3 +65,28 @@ def test_text_prefilter_agrees_with_the_parsed_day(spark):
     for r in df.collect():
         assert bool(r.exact) == (bool(r.pre) and r.parses), r.t
     assert df.where(F.col("exact")).count() == 13
+
+
+def test_lenient_day_against_a_plain_python_rule(spark):
+    """Brute force over generated texts: the rule written out in Python."""
+    import random
+    import re
+
+    rng = random.Random(11)
+    alphabet = "0123456789-- :x/"
+    texts = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 19))) for _ in range(3000)]
+    texts += [f"{y:04d}-{m:02d}-{d:02d}{tail}" for y in (0, 1, 1999, 2020, 2021, 9999)
+              for m in (0, 1, 2, 12, 13) for d in (0, 1, 28, 29, 30, 31, 32) for tail in ("", " x")]
+
+    def expected(t):
+        head = t[:10]
+        if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", head):
+            return None
+        try:
+            return dt.date(int(head[:4]), int(head[5:7]), int(head[8:10]))
+        except ValueError:
+            return None
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r.i: r.d for r in df.select("i", order_day("t").alias("d")).collect()}
+    assert all(got[i] == expected(t) for i, t in enumerate(texts))

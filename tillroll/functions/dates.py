@@ -21,7 +21,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DAY_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# Exact day form; year 0000 is no calendar date (years run from 0001).
+DAY_TEXT = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
 
 WEEKEND = "Weekend"

@@ -13,6 +13,7 @@ def day_of(text: str = "order_date") -> str:
     """The lenient day parse: first ten characters in exact YYYY-MM-DD form."""
     head = f"substr({text}, 1, 10)"
     return (f"(CASE WHEN regexp_full_match({head}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+            f"AND substr({text}, 1, 4) <> '0000' "
             f"THEN CAST(try_strptime({head}, '%Y-%m-%d') AS DATE) END)")
 
 

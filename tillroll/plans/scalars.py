@@ -111,7 +111,7 @@ def project_alias(spark: SparkSession, folder: str) -> DataFrame:
 
 CTE_COMPOSE_SPARK_SQL = """
 WITH lines AS (
-  SELECT CASE WHEN substring(order_date, 1, 10) RLIKE '^[0-9]{4}-[0-9]{2}-[0-9]{2}$'
+  SELECT CASE WHEN substring(order_date, 1, 10) RLIKE '^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}$'
               THEN try_to_date(substring(order_date, 1, 10), 'yyyy-MM-dd') END AS order_day,
          CAST(before_discount AS DECIMAL(18,4)) AS amount
   FROM order_detail
