@@ -17,13 +17,30 @@ DEFAULT_CONF = {
 }
 
 
+# Sizing for a large cluster reading the full order history. Input splits
+# of 256 MB keep task counts manageable; the shuffle starts wide and
+# adaptive execution coalesces it to about 256 MB per partition, so the
+# one big shuffle (per-product sums) never spills into huge tasks while
+# the many small ones (per day, month or name) shrink to a few tasks.
+CLUSTER_CONF = {
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(512 * 1024 * 1024),
+}
+
+
 def create_session(app_name: str = "tillroll", master: str | None = None,
-                   conf: dict[str, str] | None = None) -> SparkSession:
-    """Build (or reuse) a session with the settings above plus ``conf``."""
+                   conf: dict[str, str] | None = None, cluster: bool = False) -> SparkSession:
+    """Build (or reuse) a session with the settings above plus ``conf``.
+
+    ``cluster=True`` adds :data:`CLUSTER_CONF`; ``conf`` wins over both.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
+    settings = {**DEFAULT_CONF, **(CLUSTER_CONF if cluster else {}), **(conf or {})}
+    for key, value in settings.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
