@@ -51,7 +51,7 @@ def test_daily_totals_stream_matches_batch(spark, scratch):
 def test_yoy_stream_matches_batch(spark, scratch):
     def start(lines, ckpt, base):
         return streams.keep_change_log(streams.sku_units_stream(lines, 2021, 2022),
-                                       os.path.join(base, "log"), ckpt)
+                                       os.path.join(base, "log"), ckpt, snapshot_every=2)
 
     base = _run(spark, scratch, start)
     prods = spark.createDataFrame(PRODUCTS, "product_id string, sku_name string, "
@@ -75,3 +75,26 @@ def test_stream_load_lands_every_line_once(spark, scratch):
     got = [tuple(r) for r in spark.read.parquet(holder["path"]).collect()]
     want = [tuple(r) for r in conform_orders(_batch(spark)).collect()]
     assert same_rows(got, want)
+
+
+def test_snapshots_bound_the_change_log_reads(spark, scratch):
+    # One file per batch and a snapshot every two batches: the current
+    # values must not depend on where snapshots fall.
+    base = os.path.join(scratch, f"stream-{uuid.uuid4().hex}")
+    src, log = os.path.join(base, "arriving"), os.path.join(base, "log")
+    for i, wave in enumerate((WAVE_1, WAVE_2, WAVE_1)):
+        spark.createDataFrame(wave, ORDER_DDL).coalesce(1).write.mode("append").parquet(src)
+        q = streams.keep_change_log(
+            streams.sku_units_stream(streams.order_stream(spark, src, 1), 2021, 2022),
+            log, os.path.join(base, "ckpt"), snapshot_every=2)
+        q.awaitTermination()
+    assert os.path.isdir(os.path.join(log, "snapshots", "upto=1"))
+    got = [tuple(r) for r in streams.latest_rows(spark, log, "sku_id").collect()]
+    batch = spark.createDataFrame(WAVE_1 + WAVE_2 + WAVE_1, ORDER_DDL)
+    counted = products.sku_year_units(batch, [2021, 2022])
+    want = {}
+    for r in counted.collect():
+        entry = want.setdefault(r.sku_id, [None, None, 0, 0])
+        entry[0 if r.year == 2021 else 1] = r.units
+        entry[2 if r.year == 2021 else 3] = r.lines
+    assert sorted(got, key=str) == sorted(((k, *v) for k, v in want.items()), key=str)

@@ -87,25 +87,67 @@ def keep_snapshot(aggregate: DataFrame, table: str, checkpoint: str,
     return _start(writer, checkpoint, available_now)
 
 
+SNAPSHOT_EVERY = 50
+
+
 def keep_change_log(aggregate: DataFrame, log_dir: str, checkpoint: str,
-                    available_now: bool = True) -> StreamingQuery:
+                    available_now: bool = True, key: str = "sku_id",
+                    snapshot_every: int = SNAPSHOT_EVERY) -> StreamingQuery:
     """Run a streaming aggregate in update mode, logging each batch's changed rows.
 
-    Rows land in ``<log_dir>/batch_id=<id>``; a replayed batch overwrites
-    its own folder, so the log holds every committed batch exactly once.
+    Rows land in ``<log_dir>/changes/batch_id=<id>``; a replayed batch
+    overwrites its own folder, so the log holds every committed batch
+    exactly once. Every ``snapshot_every`` batches the current value of
+    every key is also written to ``<log_dir>/snapshots/upto=<id>``, so
+    readers never scan more than that many change folders.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{log_dir}/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{log_dir}/changes/batch_id={batch_id}")
+        if snapshot_every and batch_id % snapshot_every == snapshot_every - 1:
+            spark = batch.sparkSession
+            current = latest_rows(spark, log_dir, key, upto=batch_id)
+            current.write.mode("overwrite").parquet(f"{log_dir}/snapshots/upto={batch_id}")
 
     writer = aggregate.writeStream.outputMode("update").foreachBatch(write)
     return _start(writer, checkpoint, available_now)
 
 
-def latest_rows(spark: SparkSession, log_dir: str, key: str) -> DataFrame:
-    """Current value per key: the row of the highest batch id in the change log."""
-    log = spark.read.parquet(log_dir)
-    values = [c for c in log.columns if c not in (key, "batch_id")]
-    latest = log.groupBy(key).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
+def _newest_snapshot(spark: SparkSession, log_dir: str, upto: int | None) -> int | None:
+    """Batch id of the newest complete snapshot at or below ``upto`` (folder names only)."""
+    jvm = spark._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{log_dir}/snapshots")
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    ids = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+        if name.startswith("upto=") and fs.exists(done):
+            ids.append(int(name.split("=", 1)[1]))
+    ids = [i for i in ids if upto is None or i <= upto]
+    return max(ids) if ids else None
+
+
+def latest_rows(spark: SparkSession, log_dir: str, key: str,
+                upto: int | None = None) -> DataFrame:
+    """Current value per key: its row from the newest batch in the change log.
+
+    Starts from the newest snapshot (if any) and reads only the change
+    folders after it; ``upto`` limits the batches considered.
+    """
+    changes = spark.read.parquet(f"{log_dir}/changes")
+    values = [c for c in changes.columns if c not in (key, "batch_id")]
+    snap = _newest_snapshot(spark, log_dir, upto)
+    if snap is not None:
+        changes = changes.where(F.col("batch_id") > snap)
+        base = spark.read.parquet(f"{log_dir}/snapshots/upto={snap}") \
+            .select(key, *values, F.lit(snap).cast(changes.schema["batch_id"].dataType)
+                    .alias("batch_id"))
+        changes = base.unionByName(changes.select(key, *values, "batch_id"))
+    if upto is not None:
+        changes = changes.where(F.col("batch_id") <= upto)
+    latest = changes.groupBy(key).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
     return latest.select(key, *[F.col(f"v.{c}").alias(c) for c in values])
 
 
