@@ -1,0 +1,31 @@
+"""The salted left join equals the plain left join, hot keys and all."""
+
+from __future__ import annotations
+
+from oracle import same_rows
+from tillroll.operators.joins import hot_keys, salted_left_join
+
+
+def test_equals_plain_left_join_with_hot_and_missing_keys(spark):
+    # One key on a third of the lines, a key repeated in the dimension,
+    # keys missing from it and null keys.
+    facts = [(i, "HOT" if i % 3 == 0 else f"k{i % 50}" if i % 7 else None) for i in range(3000)]
+    dim = [("HOT", "hot-a"), ("HOT", "hot-b"), ("k1", "one"), ("k1", "one again"),
+           ("k2", "two"), (None, "null key")] + [(f"k{i}", f"n{i}") for i in range(3, 40)]
+    f = spark.createDataFrame(facts, "id int, key string").repartition(5)
+    d = spark.createDataFrame(dim, "dkey string, label string")
+    assert [r.key for r in hot_keys(f, "key", 0.2, sample_fraction=0.5).collect()] == ["HOT"]
+    assert len(hot_keys(f, "key", 0.005, sample_fraction=0.5).collect()) == 51
+    want = [tuple(r) for r in f.join(d, f["key"] == d["dkey"], "left").collect()]
+    for share in (0.2, 0.005):
+        got = [tuple(r) for r in salted_left_join(f, d, "key", "dkey", salts=4, hot_share=share,
+                                                  sample_fraction=0.5).collect()]
+        assert same_rows(got, want)
+
+
+def test_no_hot_keys_is_a_plain_join(spark):
+    f = spark.createDataFrame([(i, f"k{i}") for i in range(500)], "id int, key string")
+    d = spark.createDataFrame([(f"k{i}", i) for i in range(0, 500, 2)], "dkey string, v int")
+    got = [tuple(r) for r in salted_left_join(f, d, "key", "dkey").collect()]
+    want = [tuple(r) for r in f.join(d, f["key"] == d["dkey"], "left").collect()]
+    assert same_rows(got, want)

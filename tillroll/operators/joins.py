@@ -1,0 +1,61 @@
+"""Left join of order lines to a dimension that survives hot keys.
+
+One product may sit on a large share of all order lines. When the
+dimension is too large to broadcast, a sort-merge join sends every line of
+that product to one task. This join spreads such keys first:
+
+1. A sample of the lines' keys finds the hot keys: those holding at least
+   ``hot_share`` of the sampled lines. There can be at most
+   ``1 / hot_share`` of them, which bounds the table that is broadcast.
+2. Lines of hot keys get a salt ``0 .. salts - 1`` (round robin within each
+   task); all other lines get salt 0.
+3. Dimension rows of hot keys are repeated once per salt; other rows keep
+   salt 0.
+4. The join runs on (key, salt): every line meets exactly the dimension
+   rows of its key, once each, and a hot key is split over ``salts``
+   partitions. Lines with no match keep null dimension columns.
+
+The result equals the plain left join row for row. With a small dimension
+Catalyst still broadcasts it, and the salt costs only the sample scan.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+HOT_SHARE = 0.005
+SAMPLE_FRACTION = 0.01
+SALTS = 32
+
+
+def hot_keys(facts: DataFrame, key: str, hot_share: float = HOT_SHARE,
+             sample_fraction: float = SAMPLE_FRACTION, seed: int = 17) -> DataFrame:
+    """Keys holding at least ``hot_share`` of a sample of ``facts`` (at most 1/hot_share rows)."""
+    sample = facts.select(key).where(F.col(key).isNotNull()).sample(
+        fraction=sample_fraction, seed=seed)
+    counts = sample.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    total = sample.agg(F.count(F.lit(1))).scalar()
+    return counts.where(F.col("n") >= total * F.lit(hot_share)).select(key)
+
+
+def salted_left_join(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
+                     salts: int = SALTS, hot_share: float = HOT_SHARE,
+                     sample_fraction: float = SAMPLE_FRACTION) -> DataFrame:
+    """``facts LEFT JOIN dim ON fact_key = dim_key`` with hot keys spread over ``salts`` tasks."""
+    hot = hot_keys(facts, fact_key, hot_share, sample_fraction) \
+        .select(F.col(fact_key).alias("_hot_key"), F.lit(True).alias("_is_hot"))
+    hot = F.broadcast(hot)
+    marked = facts.join(hot, facts[fact_key] == hot["_hot_key"], "left")
+    lines = marked.withColumn(
+        "_salt",
+        F.when(F.col("_is_hot"), F.pmod(F.monotonically_increasing_id(), F.lit(salts)))
+         .otherwise(F.lit(0))).drop("_hot_key", "_is_hot")
+    dim_marked = dim.join(hot, dim[dim_key] == hot["_hot_key"], "left")
+    spread = dim_marked.withColumn(
+        "_salt",
+        F.explode(F.when(F.col("_is_hot"), F.sequence(F.lit(0), F.lit(salts - 1)))
+                  .otherwise(F.array(F.lit(0))))).drop("_hot_key", "_is_hot")
+    joined = lines.join(spread, (lines[fact_key] == spread[dim_key])
+                        & (lines["_salt"] == spread["_salt"]), "left")
+    return joined.drop(lines["_salt"]).drop(spread["_salt"])

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import Period
-from tillroll.operators import heavy_hitters
+from tillroll.operators import heavy_hitters, joins
 from tillroll.operators import products as ops
 from tillroll.operators.orders import keep_period, with_day
 from tillroll.plans.oracle_sql import day_of
@@ -28,13 +28,15 @@ def _tables(spark: SparkSession, folder: str):
 def join_orders_products(spark: SparkSession, folder: str) -> DataFrame:
     """Each order line with the name and category of every matching product row.
 
-    A plain left equi-join. Catalyst broadcasts the product table while its
-    size estimate is under the broadcast threshold and sort-merges beyond
-    it; adaptive execution splits a partition swollen by a hot product.
+    A left equi-join on sku_id = product_id. Catalyst broadcasts the
+    product table while its size estimate is under the broadcast
+    threshold; beyond it the join sort-merges with hot products salted
+    over many tasks (see ``tillroll.operators.joins``).
     """
     orders, products = _tables(spark, folder)
+    lines = orders.select("order_id", "order_date", "sku_id", "qty_ordered", "before_discount")
     p = products.select("product_id", "sku_name", "category")
-    joined = orders.join(p, orders["sku_id"] == p["product_id"], "left")
+    joined = joins.salted_left_join(lines, p, "sku_id", "product_id")
     return joined.select("order_id", "order_date", "sku_id", "qty_ordered", "before_discount",
                          "product_id", "sku_name", "category")
 
@@ -84,7 +86,7 @@ def top_products_approx(spark: SparkSession, folder: str,
     counted = with_day(keep_period(orders, Period.years(list(years)))
                        .select("order_date", "sku_id", "qty_ordered"))
     names = products.select("product_id", "sku_name")
-    lines = counted.join(names, counted["sku_id"] == names["product_id"], "left") \
+    lines = joins.salted_left_join(counted, names, "sku_id", "product_id") \
         .select(F.year("order_day").alias("year"), "sku_name", "qty_ordered")
     top = heavy_hitters.approx_top(lines, "year", "sku_name", "qty_ordered", k, epsilon)
     return top.select(F.col("year").cast("int"), F.col("rank").cast("int"), "sku_name",
