@@ -11,6 +11,7 @@ from builders import order_row
 from tillroll.functions.dates import Period, order_day, strict_order_ts
 from tillroll.plans import scalars
 
+# Date texts made up for the test; BAD ones are deliberately malformed.
 GOOD = ["2021-10-05", "2021-10-02 23:30:00", "2020-02-29", None]
 BAD = ["2021-10-xx", "2021/10/05", "05-10-2021", "2021-1-5", "2021-11-31", " 2021-10-05",
        "2021-10", "0000-00-00", "0000-01-01", "2021-02-29", "+2021-10-05", "2021-10-05T10:00:00"]

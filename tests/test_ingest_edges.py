@@ -18,6 +18,7 @@ def lines_df(spark, lines):
 
 
 def test_order_dump_keeps_every_data_row(spark):
+    # Dump text made up for the test, with a repeated line and a bad date.
     row = ("INSERT IGNORE INTO order_detail VALUES ('OD1', 'CU1', '2021-10-05', 'PR1', 12.5, "
            "-4, -50.0, 0.0, -50.0, 1, 1, 0, NULL);")
     text = ["-- order export", "DROP TABLE IF EXISTS order_detail;", "", row, row,
@@ -54,6 +55,7 @@ def test_customer_dump_header_and_tuples(spark):
     assert str(got[0][1]) == "2021-07-10 00:00:00" and got[1][1] is None
 
 
+# Deliberately broken dump lines, made up for the test.
 @pytest.mark.parametrize("bad", [
     "INSERT INTO sku_detail VALUES ('P1', 'x', '1', '2');",
     "INSERT INTO sku_detail VALUES ('P1', 'x', '1', '2', 'c', 'extra');",
@@ -106,6 +108,7 @@ def test_order_csv_binds_by_position(spark, scratch):
     assert got[1]["customer_id"] == " C2 " and got[1]["price"] is None
 
 
+# CSV files with the wrong width, made up for the test.
 @pytest.mark.parametrize("width", [12, 14])
 def test_order_csv_with_wrong_header_width_fails(spark, scratch, width):
     path = os.path.join(scratch, f"wcsv-{uuid.uuid4().hex}")

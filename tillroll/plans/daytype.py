@@ -82,7 +82,7 @@ def daytype_all_quarters(spark: SparkSession, folder: str) -> DataFrame:
                     F.col("avg_sales").cast("double"), F.col("days").cast("bigint"))
 
 
-# ---------------------------------------------------------------- oracle SQL
+# ------------------------------------------ the same results stated in DuckDB SQL
 
 _Q4_DAILY = f"""
 WITH lines AS (

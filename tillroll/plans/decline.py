@@ -165,7 +165,7 @@ def yoy_difference_all_years(spark: SparkSession, folder: str) -> DataFrame:
                       "sku_name", "sales_base", "sales_current", "sales_difference")
 
 
-# ---------------------------------------------------------------- oracle SQL
+# ------------------------------------------ the same results stated in DuckDB SQL
 
 _JOINED = f"""
 WITH lines AS (

@@ -97,7 +97,7 @@ def product_trend_fit(spark: SparkSession, folder: str, year: int = TRAIN_YEAR)
                       "predicted_q2")
 
 
-# ---------------------------------------------------------------- oracle SQL
+# ------------------------------------------ the same results stated in DuckDB SQL
 
 _MONTHLY = f"""
 WITH lines AS (

@@ -183,7 +183,7 @@ def replace_text(spark: SparkSession, folder: str) -> DataFrame:
                     .alias("line_out"))
 
 
-# ---------------------------------------------------------------- oracle SQL
+# ------------------------------------------ the same results stated in DuckDB SQL
 
 _DAY = day_of()
 _COLS = ", ".join(ORDER_COLUMNS)
