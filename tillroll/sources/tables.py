@@ -70,14 +70,28 @@ def append_table(df: DataFrame, name: str) -> None:
     df.write.mode("append").saveAsTable(qualified(df.sparkSession, name))
 
 
+def _reads_table(df: DataFrame, full: str) -> bool:
+    """Whether ``df`` reads any file of table ``full`` (file listings only)."""
+    spark = df.sparkSession
+    if not spark.catalog.tableExists(full):
+        return False
+    target = set(spark.table(full).inputFiles())
+    return bool(target) and not target.isdisjoint(df.inputFiles())
+
+
 def overwrite_table(df: DataFrame, name: str) -> DataFrame:
     """Replace a table, schema included, with ``df``.
 
-    The result is first written under a staging name and then swapped in,
-    so a table that ``df`` itself reads is never read while being replaced.
+    Written in place when ``df`` does not read the table. When it does,
+    the result is first written under a staging name and then swapped in,
+    so the table is never read while being replaced; that rename is a copy
+    on object stores, so it is only paid when needed.
     """
     spark = df.sparkSession
     full = qualified(spark, name)
+    if not _reads_table(df, full):
+        df.write.mode("overwrite").format("parquet").saveAsTable(full)
+        return spark.table(full)
     staging = f"{full}__staging"
     spark.sql(f"DROP TABLE IF EXISTS {_quoted(staging)}")
     df.write.mode("overwrite").format("parquet").saveAsTable(staging)
