@@ -32,20 +32,23 @@ QUARTER_LABEL = "Quarter"
 
 
 def daily_totals(orders: DataFrame, period: Period | None,
-                 measure: str = "before_discount") -> DataFrame:
+                 measure: str = "before_discount", by: list[str] | None = None) -> DataFrame:
     """One row per day with lines in ``period`` (all valid days when None).
 
-    Columns: order_day, month_name, day_type, daily_total (DECIMAL, null
-    when every value of the day is null), lines.
+    With ``by`` columns, one row per day and value of those columns.
+    Columns: *by, order_day, month_name, day_type, daily_total (DECIMAL,
+    null when every value of the day is null), lines.
     """
+    by = list(by or [])
     if period is not None:
         orders = keep_period(orders, period)
-    days = with_day(orders.select("order_date", measure)).where(F.col(DAY).isNotNull())
-    daily = days.groupBy(DAY).agg(
+    days = with_day(orders.select("order_date", measure, *by)).where(F.col(DAY).isNotNull())
+    daily = days.groupBy(*by, DAY).agg(
         F.sum(money(measure)).alias("daily_total"),
         F.count(F.lit(1)).alias("lines"),
     )
     return daily.select(
+        *by,
         DAY,
         month_name(DAY).alias("month_name"),
         day_type(DAY).alias("day_type"),

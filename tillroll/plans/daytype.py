@@ -75,6 +75,20 @@ def lookup_by_label(spark: SparkSession, folder: str, period: Period = Q4_2021,
         .select(F.col("value").cast("double"))
 
 
+def daytype_by_payment(spark: SparkSession, folder: str, period: Period = Q4_2021) -> DataFrame:
+    """Weekend versus weekday average daily sales per payment method over the period.
+
+    A day's total per method sums the lines paid with it; lines without a
+    method form the null method. Averages are over days with a total, as
+    for the whole table. Rows by payment method (null first), then type.
+    """
+    daily = ops.daily_totals(orders_table(spark, folder), period, by=["payment_id"])
+    avgs = ops.type_averages(daily, ["payment_id"])
+    return (avgs.select("payment_id", "type", F.col("avg_sales").cast("double"),
+                        F.col("days").cast("bigint"))
+            .orderBy(F.col("payment_id").asc_nulls_first(), "type"))
+
+
 def daytype_all_quarters(spark: SparkSession, folder: str) -> DataFrame:
     """The day-type averages of every calendar quarter in the data."""
     q = ops.all_quarters(orders_table(spark, folder))
@@ -169,3 +183,19 @@ SELECT CAST(year(order_day) AS INTEGER) AS year, CAST(quarter(order_day) AS INTE
 FROM daily WHERE total IS NOT NULL
 GROUP BY 1, 2, 3
 """
+
+DAYTYPE_BY_PAYMENT_SQL = f"""
+WITH lines AS (
+  SELECT {day_of()} AS order_day, payment_id, before_discount FROM order_detail
+), daily AS (
+  SELECT payment_id, order_day, SUM({money('before_discount')}) AS total
+  FROM lines WHERE {in_range('order_day', '2021-10-01', '2022-01-01')}
+  GROUP BY payment_id, order_day
+)
+SELECT payment_id, {day_type_of('order_day')} AS type,
+       CAST({mean2('SUM(total)', 'COUNT(*)')} AS DOUBLE) AS avg_sales,
+       CAST(COUNT(*) AS BIGINT) AS days
+FROM daily WHERE total IS NOT NULL
+GROUP BY 1, 2
+ORDER BY payment_id ASC NULLS FIRST, type
+"""
