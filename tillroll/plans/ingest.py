@@ -23,8 +23,26 @@ PRODUCT_TABLE = "sku_detail"
 CUSTOMER_TABLE = "customer_detail"
 
 
+def spread_for_writing(rows: DataFrame) -> DataFrame:
+    """Rows spread over every task slot when the input offers fewer partitions.
+
+    An input stored as a few large row groups reads in as a few tasks,
+    which would then convert and write every row alone. Spreading it first
+    costs one shuffle of a small input; an input with at least as many
+    partitions as slots (any large table) is left as it is.
+    """
+    slots = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() < slots:
+        return rows.repartition(slots)
+    return rows
+
+
 def load(rows: DataFrame, table: str, schema) -> DataFrame:
-    """Recreate ``table`` empty with ``schema`` and append ``rows`` by name."""
+    """Recreate ``table`` empty with ``schema`` and append ``rows`` by name.
+
+    Callers spread a thin raw input (``spread_for_writing``) before
+    converting it, so the conversion runs on every task slot too.
+    """
     spark = rows.sparkSession
     recreate_table(spark, table, schema)
     append_table(rows, table)
@@ -33,22 +51,25 @@ def load(rows: DataFrame, table: str, schema) -> DataFrame:
 
 def load_order_lines(spark: SparkSession, folder: str, table: str = ORDER_TABLE) -> DataFrame:
     """Typed order table from the raw order lines: parsed days, decimal money."""
-    return load(conform.conform_orders(orders_table(spark, folder)), table, ORDER_SCHEMA)
+    raw = spread_for_writing(orders_table(spark, folder))
+    return load(conform.conform_orders(raw), table, ORDER_SCHEMA)
 
 
 def load_products(spark: SparkSession, folder: str, table: str = PRODUCT_TABLE) -> DataFrame:
     """Typed product table: text prices to decimals, missing tokens to null."""
-    return load(conform.conform_products(products_table(spark, folder)), table, PRODUCT_SCHEMA)
+    raw = spread_for_writing(products_table(spark, folder))
+    return load(conform.conform_products(raw), table, PRODUCT_SCHEMA)
 
 
 def load_customers(spark: SparkSession, folder: str, table: str = CUSTOMER_TABLE) -> DataFrame:
     """Typed customer table, every row kept."""
-    return load(conform.conform_customers(customers_table(spark, folder)), table, CUSTOMER_SCHEMA)
+    raw = spread_for_writing(customers_table(spark, folder))
+    return load(conform.conform_customers(raw), table, CUSTOMER_SCHEMA)
 
 
 def _dump(spark: SparkSession, folder: str, prefix: str) -> DataFrame:
     lines = dump_lines_table(spark, folder)
-    return lines.where(F.col("dump_name").startswith(prefix)).select("line")
+    return spread_for_writing(lines.where(F.col("dump_name").startswith(prefix)).select("line"))
 
 
 def load_order_dump(spark: SparkSession, folder: str, table: str = "order_detail_dump") -> DataFrame:
