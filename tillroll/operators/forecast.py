@@ -178,23 +178,29 @@ def every_year(orders: DataFrame, months: tuple[int, ...] = QUARTER_MONTHS) -> D
     return per_year.select("year", "months", "slope", "intercept", "mae", "rmse", *cols)
 
 
-def per_product(named_sku_months: DataFrame, months: tuple[int, ...] = QUARTER_MONTHS) -> DataFrame:
-    """A trend line for every non-null product name at once.
-
-    ``named_sku_months`` holds (sku_name, month, units) rows at any grain;
-    they are summed per (name, month) first, then one aggregate per name
-    fits the line. Columns: sku_name, months, slope, intercept,
-    predicted_q2 (sum of the line over the target months).
+def per_key(keyed_months: DataFrame, key: str = "sku_name",
+            months: tuple[int, ...] = QUARTER_MONTHS) -> DataFrame:
+    """A trend line for every non-null value of ``key`` at once.
+
+    ``keyed_months`` holds (key, month, units) rows at any grain; they are
+    summed per (key, month) first, then one aggregate per key fits the
+    line. Columns: key, months, slope, intercept, predicted_q2 (sum of the
+    line over the target months).
     """
-    points = (named_sku_months.where(F.col("sku_name").isNotNull())
-              .groupBy("sku_name", "month")
+    points = (keyed_months.where(F.col(key).isNotNull())
+              .groupBy(key, "month")
               .agg(F.coalesce(F.sum("units"), F.lit(0)).alias("qty_ordered")))
-    model = fit(points, by=["sku_name"])
+    model = fit(points, by=[key])
     total = None
     for m in months:
         v = F.col("slope") * F.lit(m) + F.col("intercept")
         total = v if total is None else total + v
-    return model.select("sku_name", "months", "slope", "intercept", total.alias("predicted_q2"))
+    return model.select(key, "months", "slope", "intercept", total.alias("predicted_q2"))
+
+
+def per_product(named_sku_months: DataFrame, months: tuple[int, ...] = QUARTER_MONTHS) -> DataFrame:
+    """A trend line for every non-null product name at once (see :func:`per_key`)."""
+    return per_key(named_sku_months, "sku_name", months)
 
 
 def sku_month_units(orders: DataFrame, year: int) -> DataFrame:

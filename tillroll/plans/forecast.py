@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import forecast as ops
-from tillroll.operators.products import attach_names
+from tillroll.operators.products import attach_categories, attach_names
 from tillroll.plans.oracle_sql import day_of
 from tillroll.sources.tables import orders_table, products_table
 
@@ -97,6 +97,19 @@ def product_trend_fit(spark: SparkSession, folder: str, year: int = TRAIN_YEAR)
                       "predicted_q2")
 
 
+def forecast_by_category(spark: SparkSession, folder: str, year: int = TRAIN_YEAR) -> DataFrame:
+    """A trend line over the year's monthly units for every product category.
+
+    The category text ``None`` and unknown products have no category and
+    are left out, as a fit needs a group to belong to.
+    """
+    orders, products = orders_table(spark, folder), products_table(spark, folder)
+    keyed = attach_categories(ops.sku_month_units(orders, year), products)
+    out = ops.per_key(keyed, "category")
+    return out.select("category", F.col("months").cast("bigint"), "slope", "intercept",
+                      "predicted_q2")
+
+
 # ------------------------------------------ the same results stated in DuckDB SQL
 
 _MONTHLY = f"""
@@ -208,3 +221,25 @@ SELECT sku_name, CAST(months AS BIGINT) AS months, slope, intercept,
        3 * intercept + 15 * slope AS predicted_q2
 FROM model
 """
+
+FORECAST_BY_CATEGORY_SQL = f"""
+WITH lines AS (
+  SELECT {day_of()} AS order_day, sku_id, qty_ordered FROM order_detail
+), joined AS (
+  SELECT month(l.order_day) AS month, l.qty_ordered,
+         CASE WHEN p.category <> 'None' THEN p.category END AS category
+  FROM lines l LEFT JOIN sku_detail p ON l.sku_id = p.product_id
+  WHERE year(l.order_day) = 2022
+), points AS (
+  SELECT category, month, COALESCE(SUM(qty_ordered), 0) AS q
+  FROM joined WHERE category IS NOT NULL GROUP BY 1, 2
+), model AS (
+  SELECT category, COUNT(*) AS months,
+         CASE WHEN COUNT(*) >= 2 THEN regr_slope(q, month) END AS slope,
+         CASE WHEN COUNT(*) >= 2 THEN regr_intercept(q, month) END AS intercept
+  FROM points GROUP BY category
+)
+SELECT category, CAST(months AS BIGINT) AS months, slope, intercept,
+       3 * intercept + 15 * slope AS predicted_q2
+FROM model
+"""
