@@ -6,13 +6,14 @@ so a repeated product row counts the line again; a line without a match
 (unknown or null ``sku_id``) has a null name. Names compare exactly (case,
 spaces and bytes matter) and two ids sharing a name merge.
 
-Plan shape: units are first summed per (sku_id, year) on the fact table.
-The partial aggregate inside each task absorbs hot products (one product
-may sit on a large share of all lines), so the shuffle carries at most one
-row per product, year and task. Only those sums meet the product table,
-whose join Catalyst plans by size: broadcast while the table is small,
-sort-merge when it is not. The name-level aggregate then shuffles one row
-per product id.
+Plan shape: units are first summed per product id on the fact table,
+one conditional sum per year, then unpivoted to (sku_id, year) rows. The
+partial aggregate inside each task absorbs hot products (one product may
+sit on a large share of all lines), so the shuffle carries at most one
+row per product and task. Only those sums meet the product table, whose
+join Catalyst plans by size: broadcast while the table is small,
+sort-merge when it is not, reusing the sums' partitioning by product id.
+The name-level aggregate then shuffles one row per product id and year.
 """
 
 from __future__ import annotations
