@@ -57,6 +57,25 @@ def daily_totals(orders: DataFrame, period: Period | None,
     )
 
 
+def daily_flag_totals(orders: DataFrame, period: Period,
+                      measure: str = "before_discount") -> DataFrame:
+    """Per day in the period: the total over all lines, valid orders and net orders.
+
+    Columns: order_day, day_type, daily_total (all lines), valid_total
+    (lines with is_valid = 1), net_total (lines with is_net = 1); each is
+    null when no line of its kind has a value.
+    """
+    rows = with_day(keep_period(orders, period).select("order_date", measure, "is_valid", "is_net"))
+    amount = money(measure)
+    daily = rows.where(F.col(DAY).isNotNull()).groupBy(DAY).agg(
+        F.sum(amount).alias("daily_total"),
+        F.sum(F.when(F.col("is_valid") == 1, amount)).alias("valid_total"),
+        F.sum(F.when(F.col("is_net") == 1, amount)).alias("net_total"),
+    )
+    return daily.select(DAY, day_type(DAY).alias("day_type"), "daily_total", "valid_total",
+                        "net_total")
+
+
 def _avg2(c) -> F.Column:
     # Exact decimal mean, half away from zero at the 2nd place.
     return F.round(F.avg(c), 2)

@@ -89,6 +89,13 @@ def daytype_by_payment(spark: SparkSession, folder: str, period: Period = Q4_202
             .orderBy(F.col("payment_id").asc_nulls_first(), "type"))
 
 
+def valid_net_daily_sales(spark: SparkSession, folder: str, period: Period = Q4_2021) -> DataFrame:
+    """Daily pre-discount revenue of all lines beside that of valid and of net orders."""
+    d = ops.daily_flag_totals(orders_table(spark, folder), period)
+    return d.select("order_day", "day_type",
+                    *[F.col(c).cast("double") for c in ("daily_total", "valid_total", "net_total")])
+
+
 def daytype_all_quarters(spark: SparkSession, folder: str) -> DataFrame:
     """The day-type averages of every calendar quarter in the data."""
     q = ops.all_quarters(orders_table(spark, folder))
@@ -199,3 +206,16 @@ FROM daily WHERE total IS NOT NULL
 GROUP BY 1, 2
 ORDER BY payment_id ASC NULLS FIRST, type
 """
+
+VALID_NET_DAILY_SALES_SQL = f"""
+WITH lines AS (
+  SELECT {day_of()} AS order_day, is_valid, is_net, {money('before_discount')} AS amount
+  FROM order_detail
+)
+SELECT order_day, {day_type_of('order_day')} AS day_type,
+       CAST(SUM(amount) AS DOUBLE) AS daily_total,
+       CAST(SUM(CASE WHEN is_valid = 1 THEN amount END) AS DOUBLE) AS valid_total,
+       CAST(SUM(CASE WHEN is_net = 1 THEN amount END) AS DOUBLE) AS net_total
+FROM lines WHERE {in_range('order_day', '2021-10-01', '2022-01-01')}
+GROUP BY order_day
+"""
