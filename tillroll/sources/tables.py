@@ -79,17 +79,18 @@ def _reads_table(df: DataFrame, full: str) -> bool:
     return bool(target) and not target.isdisjoint(df.inputFiles())
 
 
-def overwrite_table(df: DataFrame, name: str) -> DataFrame:
+def overwrite_table(df: DataFrame, name: str, swap: bool = False) -> DataFrame:
     """Replace a table, schema included, with ``df``.
 
-    Written in place when ``df`` does not read the table. When it does,
-    the result is first written under a staging name and then swapped in,
-    so the table is never read while being replaced; that rename is a copy
-    on object stores, so it is only paid when needed.
+    Written in place when ``df`` does not read the table. When it does, or
+    when ``swap`` asks for it (readers keep querying the table), the result
+    is first written under a staging name and then swapped in, so the table
+    is never read half written; that rename is a copy on object stores, so
+    it is only paid when needed.
     """
     spark = df.sparkSession
     full = qualified(spark, name)
-    if not _reads_table(df, full):
+    if not swap and not _reads_table(df, full):
         df.write.mode("overwrite").format("parquet").saveAsTable(full)
         return spark.table(full)
     staging = f"{full}__staging"

@@ -79,9 +79,13 @@ def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
 
 def keep_snapshot(aggregate: DataFrame, table: str, checkpoint: str,
                   available_now: bool = True) -> StreamingQuery:
-    """Run a streaming aggregate in complete mode, replacing ``table`` every batch."""
+    """Run a streaming aggregate in complete mode, replacing ``table`` every batch.
+
+    Each batch's totals are written aside and swapped in, so readers of the
+    table never see it half written.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        overwrite_table(batch, table)
+        overwrite_table(batch, table, swap=True)
 
     writer = aggregate.writeStream.outputMode("complete").foreachBatch(write)
     return _start(writer, checkpoint, available_now)
