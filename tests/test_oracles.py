@@ -15,7 +15,8 @@ import pytest
 
 from oracle import diff, duck_rows, folder, same_rows
 
-PLAN_MODULES = ["daytype", "decline", "forecast", "scalars", "ingest"]
+PLAN_MODULES = ["daytype", "decline", "forecast", "scalars", "ingest", "cohorts", "reports",
+                "exports"]
 
 
 def _pairs():
