@@ -21,6 +21,13 @@ def customer_cohort_units(spark: SparkSession, folder: str) -> DataFrame:
                       "units", F.col("buyers").cast("bigint"))
 
 
+def repeat_buyer_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each month's units bought by customers who ordered in an earlier month."""
+    out = cohorts.repeat_buyer_units(orders_table(spark, folder))
+    return out.select(F.col("year").cast("int"), F.col("month").cast("int"), "units",
+                      "repeat_units", "repeat_share")
+
+
 # ------------------------------------------ the same results stated in DuckDB SQL
 
 CUSTOMER_COHORT_UNITS_SQL = f"""
@@ -39,3 +46,24 @@ FROM lines l LEFT JOIN cohorts c ON l.customer_id = c.customer_id
 WHERE l.order_day IS NOT NULL
 GROUP BY 1, 2, 3
 """
+
+REPEAT_BUYER_SHARE_SQL = f"""
+WITH lines AS (
+  SELECT {day_of()} AS order_day, customer_id, qty_ordered FROM order_detail
+), per_customer AS (
+  SELECT customer_id, date_trunc('month', order_day) AS m, COALESCE(SUM(qty_ordered), 0) AS u
+  FROM lines WHERE order_day IS NOT NULL GROUP BY 1, 2
+), firsts AS (
+  SELECT customer_id, MIN(m) AS first_m FROM per_customer
+  WHERE customer_id IS NOT NULL GROUP BY customer_id
+), monthly AS (
+  SELECT p.m, SUM(p.u) AS units,
+         SUM(CASE WHEN p.customer_id IS NOT NULL AND p.m > f.first_m THEN p.u ELSE 0 END) AS ru
+  FROM per_customer p LEFT JOIN firsts f ON p.customer_id = f.customer_id
+  GROUP BY p.m
+)
+SELECT CAST(year(m) AS INTEGER) AS year, CAST(month(m) AS INTEGER) AS month,
+       CAST(units AS BIGINT) AS units, CAST(ru AS BIGINT) AS repeat_units,
+       CASE WHEN units <> 0 THEN CAST(ru AS DOUBLE) / CAST(units AS DOUBLE) END AS repeat_share
+FROM monthly
+"""
