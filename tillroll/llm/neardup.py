@@ -10,7 +10,11 @@ once without each of its symbols therefore finds every such pair.
 
 With 10 chunks of 4 symbols all pairs that differ in up to 19 of 40 symbols
 meet. A pair of similarity 0.8 differs in 8 on average and in more than 19
-with a probability of 2 in 100,000. All pairs found are then confirmed on
+with a probability of 2 in 100,000.
+
+A parity sketch sets each pair a second limit, which no link exceeds: every
+shingle flips one of its bits, so two sketches differ in at most as many bits
+as there are shingles in one set alone. All pairs left are then confirmed on
 their full shingle sets.
 """
 
@@ -33,7 +37,8 @@ SYMBOLS = CHUNKS * CHUNK_SYMBOLS
 MOST_DIFFERENT = 2 * CHUNKS - 1
 PACKED = SYMBOLS * SYMBOL_BITS // 64
 MULTIPLIERS = np.random.default_rng(7).integers(1, 2**63, SYMBOLS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-PIVOT_ROUNDS = 2
+SKETCH_BITS = 2048
+PIVOTS = (4, 16)  # members of a bucket that all others are compared with, round by round
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int, hasher: Hasher) -> list[np.ndarray]:
@@ -43,8 +48,8 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int, hasher: Hashe
     return [np.unique(shingles(words[a:b], size)) for a, b in zip(heads[:-1], heads[1:], strict=True)]
 
 
-def signatures(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Packed symbols and lookup keys of non-empty sets, a row for each."""
+def signatures(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Packed symbols, lookup keys and parity sketches of non-empty sets, a row for each."""
     starts = np.cumsum([0, *map(len, sets)])[:-1]
     values = np.concatenate(sets)
     symbols = np.empty((len(sets), SYMBOLS), np.uint16)
@@ -58,14 +63,18 @@ def signatures(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
             if k != left_out:
                 h = h << np.uint64(SYMBOL_BITS) | chunks[:, :, k]
         keys[:, :, left_out] = mixed(h)
-    return symbols.view(np.int64), keys.reshape(len(sets), -1).view(np.int64)
+    bits = (values >> np.uint64(24) & np.uint64(SKETCH_BITS - 1)).astype(np.int64)
+    bits += SKETCH_BITS * np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    odd = np.bincount(bits, minlength=SKETCH_BITS * len(sets)).reshape(len(sets), SKETCH_BITS) & 1
+    sketches = np.packbits(odd.astype(np.uint8), axis=1).view(np.int64)
+    return symbols.view(np.int64), keys.reshape(len(sets), -1).view(np.int64), sketches
 
 
 def signed_documents(docs: DataFrame, doc_id: str, text: str, shingle_words: int) -> DataFrame:
-    """``id, n_shingles, set_a, set_b, signature, keys`` for every document.
+    """``id, n_shingles, set_a, set_b, signature, keys, sketch`` for every document.
 
-    ``set_a, set_b`` name the whole set. They, the signature and the keys are
-    null for a document without words.
+    ``set_a, set_b`` name the whole set. They and what follows are null for
+    a document without words.
     """
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher(LOWER_VALUES)
@@ -78,8 +87,7 @@ def signed_documents(docs: DataFrame, doc_id: str, text: str, shingle_words: int
                 counts = np.array([len(s) for s in sets], np.int64)
                 missing = counts == 0
                 row = np.where(missing, 0, np.cumsum(~missing) - 1)
-                packed, keys = signatures(full) if full else (np.zeros((1, PACKED), np.int64),
-                                                              np.zeros((1, SYMBOLS), np.int64))
+                packed, keys, sketches = signatures(full or [np.zeros(1, np.uint64)])
                 names = np.array([[s.sum(dtype=np.uint64), mixed(s).sum(dtype=np.uint64)] for s in full]
                                  or [[0, 0]], np.uint64).view(np.int64)
                 listed = lambda m: pa.ListArray.from_arrays(
@@ -88,12 +96,13 @@ def signed_documents(docs: DataFrame, doc_id: str, text: str, shingle_words: int
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(doc_id).slice(a, b - a), pa.array(counts),
                      pa.array(names[row, 0], mask=missing), pa.array(names[row, 1], mask=missing),
-                     listed(packed), listed(keys)],
-                    ["id", "n_shingles", "set_a", "set_b", "signature", "keys"])
+                     listed(packed), listed(keys), listed(sketches)],
+                    ["id", "n_shingles", "set_a", "set_b", "signature", "keys", "sketch"])
 
     kind = docs.schema[doc_id].dataType.simpleString()
     return docs.select(doc_id, text).mapInArrow(sign, (
-        f"id {kind}, n_shingles long, set_a long, set_b long, signature array<long>, keys array<long>"))
+        f"id {kind}, n_shingles long, set_a long, set_b long, signature array<long>, keys array<long>, "
+        "sketch array<long>"))
 
 
 def symbols_that_differ(a: str, b: str) -> Column:
@@ -109,6 +118,15 @@ def symbols_that_differ(a: str, b: str) -> Column:
     return reduce(lambda x, y: x + y, [differing(k) for k in range(PACKED)])
 
 
+def may_link(a: str, b: str, percent: int) -> Column:
+    """Whether the documents whose columns end in ``a`` and ``b`` can be similar enough."""
+    apart = reduce(lambda x, y: x + y, [
+        F.bit_count(F.col(f"sketch_{a}")[k].bitwiseXOR(F.col(f"sketch_{b}")[k])) for k in range(SKETCH_BITS // 64)])
+    both = F.col(f"n_shingles_{a}") + F.col(f"n_shingles_{b}")
+    return ((symbols_that_differ(f"signature_{a}", f"signature_{b}") <= MOST_DIFFERENT)
+            & ((100 + percent) * apart <= (100 - percent) * both))
+
+
 def confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Those of the ``a, b`` pairs whose full shingle sets are similar enough."""
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,16 +166,16 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     the component of a document with an equal set, or else null.
 
     Documents with equal sets are linked through the smallest id among them.
-    In each bucket of the index the members are first compared with one
-    pivot, which joins a large group of copies by as many pairs as it has
-    members. Only members that are still apart are then compared in pairs.
+    In each bucket of the index the members are first compared with a few
+    pivots, which joins a large group of copies by a few pairs for each
+    member. Only members that are still apart are then compared in pairs.
     """
     signed = written(signed_documents(docs, doc_id, text, shingle_words), "signatures")
     classes = written(
         signed.where("set_a is not null and id is not null").groupBy("set_a", "set_b")
-        .agg(F.min(F.struct("id", "signature", "keys")).alias("first")).select("set_a", "set_b", "first.*"),
+        .agg(F.min(F.struct("id", "n_shingles", "signature", "keys", "sketch")).alias("first")).select("set_a", "set_b", "first.*"),
         "distinct-sets")
-    signs = classes.select("id", "signature")
+    signs = classes.select("id", "n_shingles", "signature", "sketch")
     texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).where("id is not null")
     members = classes.select("id", F.explode("keys").alias("key"))
     shared_keys = members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
@@ -166,25 +184,19 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     kind = docs.schema[doc_id].dataType.simpleString()
     links = docs.sparkSession.createDataFrame([], f"a {kind}, b {kind}")
     labels = None
-    for turn in range(PIVOT_ROUNDS):
-        here = members if labels is None else members.join(labels, "id", "left")
-        here = here.withColumn("label", F.col("id") if labels is None else F.coalesce("label", "id"))
-        order = F.struct(F.xxhash64("id", F.lit(turn)).alias("h"), "id", "label")
-        pivots = here.groupBy("key").agg(
-            F.min(order).alias("p"), F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
-        pairs = (here.join(pivots, "key").where(F.col("label") != F.col("p.label"))
-                 .select(F.col("p.id").alias("a"), F.col("id").alias("b")).distinct())
-        links, labels = with_links(links, labels, similar(pairs, signs), texts, shingle_words, percent)
-
-    apart = members.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
-    mixed_keys = (apart.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"))
-                  .where("low <> high").select("key"))
-    apart = apart.join(mixed_keys, "key").join(signs, "id")
-    one, two = (apart.select("key", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "label", "signature")))
+    for turn, pivots in enumerate(PIVOTS):
+        here = apart_members(members, labels)
+        first = Window.partitionBy("key").orderBy(F.xxhash64("id", F.lit(turn)), "id")
+        chosen = (here.withColumn("n", F.row_number().over(first)).where(F.col("n") <= pivots)
+                  .select("key", F.col("id").alias("a"), F.col("label").alias("pivot_label")))
+        pairs = here.join(chosen, "key").where(F.col("label") != F.col("pivot_label")).select("a", F.col("id").alias("b"))
+        links, labels = with_links(links, labels, similar(pairs.distinct(), signs, percent), texts, shingle_words, percent)
+
+    apart = apart_members(members, labels).join(signs, "id")
+    one, two = (apart.select("key", *(F.col(c).alias(f"{c}_{side}") for c in apart.columns if c != "key"))
                 for side in "ab")
     pairs = (one.join(two, (one.key == two.key) & (F.col("id_a") < F.col("id_b"))
-                      & (F.col("label_a") != F.col("label_b"))
-                      & (symbols_that_differ("signature_a", "signature_b") <= MOST_DIFFERENT))
+                      & (F.col("label_a") != F.col("label_b")) & may_link("a", "b", percent))
              .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct())
     links, labels = with_links(links, labels, pairs, texts, shingle_words, percent)
 
@@ -194,10 +206,21 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             .select(F.col("id").alias(doc_id), "n_shingles", F.coalesce("component_id", "id").alias("component_id")))
 
 
-def similar(pairs: DataFrame, signs: DataFrame) -> DataFrame:
-    """Pairs whose signatures differ in no more symbols than the index guarantees to find."""
-    return (pairs.join(signs.toDF("a", "signature_a"), "a").join(signs.toDF("b", "signature_b"), "b")
-            .where(symbols_that_differ("signature_a", "signature_b") <= MOST_DIFFERENT).select("a", "b"))
+def apart_members(members: DataFrame, labels: DataFrame | None) -> DataFrame:
+    """``key, id, label`` of the buckets that hold more than one component."""
+    if labels is None:
+        return members.withColumn("label", F.col("id"))
+    here = members.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
+    split = (here.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"))
+             .where("low <> high").select("key"))
+    return here.join(split, "key").select("key", "id", "label")
+
+
+def similar(pairs: DataFrame, signs: DataFrame, percent: int) -> DataFrame:
+    """The ``a, b`` pairs whose signatures and sketches allow a link."""
+    for side in "ab":
+        pairs = pairs.join(signs.toDF(side, *(f"{c}_{side}" for c in signs.columns[1:])), side)
+    return pairs.where(may_link("a", "b", percent)).select("a", "b")
 
 
 def with_links(links: DataFrame, labels: DataFrame | None, pairs: DataFrame, texts: DataFrame,

@@ -10,8 +10,8 @@ here, so they are sorted bucket by bucket, and most of them never:
   difference cover gives by position, with fewer samples.
 * Fingerprints that occur once in the corpus rule out all their windows.
 * The windows left are dealt out by fingerprint. Each bucket is sorted by
-  itself, with a 64-bit name for the first ``width`` bytes of each suffix in
-  place of long comparisons.
+  itself, with a 48-bit name for the first ``width`` bytes of each suffix in
+  place of long comparisons, next to their 64-bit fingerprint.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from tillroll.llm.bytetext import Hasher, mixed, text_bytes
 from tillroll.llm.storage import written
 
 SORTED_AT_ONCE = 2_000_000
+NAME_BYTES = 6
 FINGERPRINTS = "key_a long, key_b long, fingerprint long, twice boolean"
 WINDOWS = "key_a long, key_b long, fingerprint long, start long, names binary"
 SPANS = "key_a long, key_b long, start long, stop long"
@@ -102,13 +103,13 @@ def repeated_spans(docs: DataFrame, text: str, width: int) -> DataFrame:
                 part = data[offsets[i]:offsets[i + 1]]
                 first, stop, values = covering_sample(mixed(hasher.windows(part, width // 2)), width)
                 values = values.view(np.int64)
-                hashes = mixed(hasher.windows(part, width))
+                hashes = mixed(hasher.windows(part, width)).view(np.uint8).reshape(-1, 8)
                 for k in np.flatnonzero(np.isin(values, lists[i].values.to_numpy())):
                     rows.append(i)
                     prints.append(values[k])
                     starts.append(first[k])
-                    names.append(hashes[first[k]:stop[k]].tobytes())
-                    held += 8 * (stop[k] - first[k])
+                    names.append(hashes[first[k]:stop[k], :NAME_BYTES].tobytes())
+                    held += NAME_BYTES * (stop[k] - first[k])
                 if held > 1 << 23:
                     yield out()
                     rows, prints, starts, names, held = [], [], [], [], 0
@@ -132,10 +133,13 @@ def repeated_spans(docs: DataFrame, text: str, width: int) -> DataFrame:
 
         for batch in batches:
             blob, offsets = text_bytes(batch.column("names"))
-            counts = np.diff(offsets) // 8
+            counts = np.diff(offsets) // NAME_BYTES
+            names = np.zeros((counts.sum(), 8), np.uint8)
+            names[:, :NAME_BYTES] = blob.reshape(-1, NAME_BYTES)
+            names = names.view(np.int64).ravel() ^ np.repeat(batch.column("fingerprint").to_numpy(), counts)
             within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
             columns = [np.repeat(batch.column(c).to_numpy(), counts) for c in ("key_a", "key_b", "start")]
-            waiting.append(np.stack([blob.view(np.int64), columns[0], columns[1], columns[2] + within,
+            waiting.append(np.stack([names, columns[0], columns[1], columns[2] + within,
                                      np.zeros(len(within), np.int64)], axis=1))
             held += len(within)
             if held >= SORTED_AT_ONCE:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import tempfile
 import uuid
 
@@ -29,10 +30,13 @@ def written(df: DataFrame, label: str) -> DataFrame:
 
     This ends the lineage: a lost executor costs at most the step at hand.
     Spark removes the shuffle files behind a finished step only once the
-    driver's garbage collector finds them unused, hence the nudge.
+    driver's garbage collectors, Python's and Java's, find them unused,
+    hence the nudge.
     """
-    spark = df.sparkSession
+    spark, schema = df.sparkSession, df.schema
     path = f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
     df.write.parquet(path)
+    del df
+    gc.collect()
     spark.sparkContext._jvm.System.gc()
-    return spark.read.schema(df.schema).parquet(path)
+    return spark.read.schema(schema).parquet(path)
