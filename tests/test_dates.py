@@ -91,3 +91,28 @@ def test_lenient_day_against_a_plain_python_rule(spark):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     got = {r.i: r.d for r in df.select("i", order_day("t").alias("d")).collect()}
     assert all(got[i] == expected(t) for i, t in enumerate(texts))
+
+
+def test_timestamps_do_not_shift_in_any_time_zone(spark):
+    from tillroll.functions.dates import wall_clock
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # A time that New York skips when its clocks go forward.
+        rows = spark.createDataFrame([("2021-03-14 02:30:00",), ("2021-02-30",), ("2021-1-5",)], "t string")
+        assert [r[0] for r in rows.select(wall_clock("t").cast("string")).collect()] == [
+            "2021-03-14 02:30:00", None, None]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_malformed_text_fails_a_count_too(spark, make_tables):
+    import pytest
+
+    from builders import ORDER_DDL
+
+    width = len(ORDER_DDL.split(","))
+    row = ["OD1", "CU1", "2021-01", *[None] * (width - 3)]
+    with pytest.raises(Exception, match="malformed"):
+        scalars.timestamp_from_text(spark, make_tables([tuple(row)])).count()

@@ -46,6 +46,12 @@ def order_day(text: Column | str) -> Column:
     return F.when(head.rlike(DAY_TEXT), head.try_cast("date"))
 
 
+def wall_clock(text: Column | str) -> Column:
+    """``YYYY-MM-DD`` or ``YYYY-MM-DD HH:MM:SS`` as a timestamp without zone, null for other text."""
+    c = _col(text)
+    return F.when(c.rlike(TIMESTAMP_TEXT), c.try_cast("timestamp_ntz"))
+
+
 def strict_order_ts(text: Column | str) -> Column:
     """Timestamp from ``YYYY-MM-DD`` or ``YYYY-MM-DD HH:MM:SS``; other text fails.
 
@@ -53,11 +59,9 @@ def strict_order_ts(text: Column | str) -> Column:
     evaluated, so a query over malformed data returns no rows at all.
     """
     c = _col(text)
-    parsed = F.when(F.length(c) == 10, F.try_to_timestamp(c, F.lit("yyyy-MM-dd"))) \
-        .otherwise(F.try_to_timestamp(c, F.lit("yyyy-MM-dd HH:mm:ss")))
-    ok = c.rlike(TIMESTAMP_TEXT) & parsed.isNotNull()
+    parsed = wall_clock(c)
     return (F.when(c.isNull(), F.lit(None))
-            .when(ok, parsed.cast("timestamp_ntz"))
+            .when(parsed.isNotNull(), parsed)
             .otherwise(F.raise_error(F.concat(F.lit("malformed order_date: "), c)))
             .cast("timestamp_ntz"))
 

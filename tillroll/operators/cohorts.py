@@ -34,7 +34,7 @@ def cohort_monthly_units(orders: DataFrame, customers: DataFrame) -> DataFrame:
     joined = per_customer.join(cohorts, "customer_id", "left")
     return (joined.groupBy("cohort_month", "year", "month")
             .agg(F.coalesce(F.sum("units"), F.lit(0)).cast("bigint").alias("units"),
-                 F.count_distinct("customer_id").alias("buyers")))
+                 F.count("customer_id").alias("buyers")))
 
 
 def repeat_buyer_units(orders: DataFrame) -> DataFrame:

@@ -9,10 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import Period
-from tillroll.operators import heavy_hitters, joins
+from tillroll.operators import heavy_hitters
 from tillroll.operators import products as ops
-from tillroll.operators.orders import keep_period, with_day
+from tillroll.operators.orders import DAY, with_day
 from tillroll.plans.oracle_sql import day_of
 from tillroll.sources.tables import orders_table, products_table
 
@@ -28,15 +27,14 @@ def _tables(spark: SparkSession, folder: str):
 def join_orders_products(spark: SparkSession, folder: str) -> DataFrame:
     """Each order line with the name and category of every matching product row.
 
-    A left equi-join on sku_id = product_id. Catalyst broadcasts the
-    product table while its size estimate is under the broadcast
-    threshold; beyond it the join sort-merges with hot products salted
-    over many tasks (see ``tillroll.operators.joins``).
+    A left equi-join on sku_id = product_id. Where the product table is too
+    large to broadcast, adaptive execution splits the partitions of hot
+    products and of lines without one.
     """
     orders, products = _tables(spark, folder)
     lines = orders.select("order_id", "order_date", "sku_id", "qty_ordered", "before_discount")
     p = products.select("product_id", "sku_name", "category")
-    joined = joins.salted_left_join(lines, p, "sku_id", "product_id")
+    joined = lines.join(p, lines["sku_id"] == p["product_id"], "left")
     return joined.select("order_id", "order_date", "sku_id", "qty_ordered", "before_discount",
                          "product_id", "sku_name", "category")
 
@@ -77,22 +75,36 @@ def top_products_approx(spark: SparkSession, folder: str,
                         epsilon: float = 0.001) -> DataFrame:
     """Approximate ``k`` best sellers per year, each estimate within ``epsilon`` of the year's units.
 
-    Order lines get their product names by the same left join as
-    ``join_orders_products``; each task then keeps a bounded heavy-hitter
-    summary per year, and the summaries are merged (see
-    ``tillroll.operators.heavy_hitters``).
+    Units are summed per product first; each task then keeps a bounded
+    heavy-hitter summary of names per year, and the summaries are merged
+    (see ``tillroll.operators.heavy_hitters``).
     """
-    orders, products = _tables(spark, folder)
-    counted = with_day(keep_period(orders, Period.years(list(years)))
-                       .select("order_date", "sku_id", "qty_ordered"))
-    names = products.select("product_id", "sku_name")
-    lines = joins.salted_left_join(counted, names, "sku_id", "product_id") \
-        .select(F.year("order_day").alias("year"), "sku_name", "qty_ordered")
-    top = heavy_hitters.approx_top(lines, "year", "sku_name", "qty_ordered", k, epsilon)
+    lines = _named_sku_units(spark, folder, list(years))
+    top = heavy_hitters.approx_top(lines, "year", "sku_name", "units", k, epsilon)
     return top.select(F.col("year").cast("int"), F.col("rank").cast("int"), "sku_name",
                       F.col("weight").cast("bigint").alias("units"))
 
 
+def discount_depth_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean discount share of the lines of each product category and calendar month.
+
+    A line's share is discount / before_discount; lines without a day, a
+    gross amount or a discount value are left out. Shares are summed per
+    product and month before categories are attached.
+    """
+    orders, products = _tables(spark, folder)
+    lines = with_day(orders.select("order_date", "sku_id", "before_discount", "discount")).where(
+        F.col(DAY).isNotNull() & (F.col("before_discount") != 0) & F.col("discount").isNotNull())
+    sums = (lines.groupBy("sku_id", F.year(DAY).alias("year"), F.month(DAY).alias("month"))
+            .agg(F.sum(F.col("discount") / F.col("before_discount")).alias("shares"),
+                 F.count(F.lit(1)).alias("lines")))
+    category = products.select("product_id", F.nullif("category", F.lit("None")).alias("category"))
+    return (sums.join(category, sums["sku_id"] == category["product_id"], "left")
+            .groupBy("year", "month", "category")
+            .agg((F.sum("shares") / F.sum("lines")).alias("avg_discount_share"),
+                 F.sum("lines").alias("lines")))
+
+
 def product_universe(spark: SparkSession, folder: str,
                      base: int = BASE_YEAR, current: int = CURRENT_YEAR) -> DataFrame:
     """Distinct names sold in either year."""
@@ -303,3 +315,13 @@ WITH lines AS (
 SELECT category, sales_2021, sales_2022, sales_2022 - sales_2021 AS sales_difference
 FROM agg ORDER BY sales_difference ASC, category ASC NULLS FIRST
 """
+
+DISCOUNT_DEPTH_BY_CATEGORY_SQL = f"""
+SELECT CAST(year(o.day) AS INT) AS year, CAST(month(o.day) AS INT) AS month,
+       nullif(s.category, 'None') AS category,
+       avg(o.discount / o.before_discount) AS avg_discount_share, count(*) AS lines
+FROM (SELECT *, {day_of("order_date")} AS day FROM order_detail) o
+LEFT JOIN sku_detail s ON o.sku_id = s.product_id
+WHERE o.day IS NOT NULL AND o.before_discount <> 0 AND o.discount IS NOT NULL
+GROUP BY ALL
+"""

@@ -23,25 +23,11 @@ PRODUCT_TABLE = "sku_detail"
 CUSTOMER_TABLE = "customer_detail"
 
 
-def spread_for_writing(rows: DataFrame) -> DataFrame:
-    """Rows spread over every task slot when the input offers fewer partitions.
-
-    An input stored as a few large row groups reads in as a few tasks,
-    which would then convert and write every row alone. Spreading it first
-    costs one shuffle of a small input; an input with at least as many
-    partitions as slots (any large table) is left as it is.
-    """
-    slots = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() < slots:
-        return rows.repartition(slots)
-    return rows
-
-
 def load(rows: DataFrame, table: str, schema) -> DataFrame:
     """Recreate ``table`` empty with ``schema`` and append ``rows`` by name.
 
-    Callers spread a thin raw input (``spread_for_writing``) before
-    converting it, so the conversion runs on every task slot too.
+    The partitions are written as they are read. A second load into the same
+    table makes the result of the first unreadable.
     """
     spark = rows.sparkSession
     recreate_table(spark, table, schema)
@@ -51,25 +37,25 @@ def load(rows: DataFrame, table: str, schema) -> DataFrame:
 
 def load_order_lines(spark: SparkSession, folder: str, table: str = ORDER_TABLE) -> DataFrame:
     """Typed order table from the raw order lines: parsed days, decimal money."""
-    raw = spread_for_writing(orders_table(spark, folder))
+    raw = orders_table(spark, folder)
     return load(conform.conform_orders(raw), table, ORDER_SCHEMA)
 
 
 def load_products(spark: SparkSession, folder: str, table: str = PRODUCT_TABLE) -> DataFrame:
     """Typed product table: text prices to decimals, missing tokens to null."""
-    raw = spread_for_writing(products_table(spark, folder))
+    raw = products_table(spark, folder)
     return load(conform.conform_products(raw), table, PRODUCT_SCHEMA)
 
 
 def load_customers(spark: SparkSession, folder: str, table: str = CUSTOMER_TABLE) -> DataFrame:
     """Typed customer table, every row kept."""
-    raw = spread_for_writing(customers_table(spark, folder))
+    raw = customers_table(spark, folder)
     return load(conform.conform_customers(raw), table, CUSTOMER_SCHEMA)
 
 
 def _dump(spark: SparkSession, folder: str, prefix: str) -> DataFrame:
     lines = dump_lines_table(spark, folder)
-    return spread_for_writing(lines.where(F.col("dump_name").startswith(prefix)).select("line"))
+    return lines.where(F.col("dump_name").startswith(prefix)).select("line")
 
 
 def load_order_dump(spark: SparkSession, folder: str, table: str = "order_detail_dump") -> DataFrame:
@@ -114,22 +100,25 @@ def ingest_values_dump(spark: SparkSession, path: str,
     return load_dump_files(spark, path, table, dumps.customer_rows, CUSTOMER_SCHEMA)
 
 
-# Units per product name in 2022, over the typed tables registered by name.
+# Units per product name in 2022, over the typed tables registered by name: summed per product
+# before names are attached, so that no order line takes part in the join.
 UNITS_PER_NAME_2022_SPARK_SQL = """
-SELECT s.sku_name, SUM(o.qty_ordered) AS sales_2022
-FROM order_detail o
-LEFT JOIN sku_detail s ON o.sku_id = s.product_id
-WHERE o.order_date >= DATE'2022-01-01' AND o.order_date < DATE'2023-01-01'
-GROUP BY s.sku_name
+WITH per_product AS (
+  SELECT sku_id, sum(qty_ordered) AS units FROM order_detail
+  WHERE order_date BETWEEN DATE'2022-01-01' AND DATE'2022-12-31' GROUP BY sku_id
+)
+SELECT product.sku_name, sum(per_product.units) AS sales_2022
+FROM per_product LEFT JOIN sku_detail AS product ON product.product_id = per_product.sku_id
+GROUP BY product.sku_name
 """
 
 
 def sql_over_tables(spark: SparkSession, folder: str,
                     text: str = UNITS_PER_NAME_2022_SPARK_SQL) -> DataFrame:
-    """Run a SQL text over the typed order and product tables registered by name."""
+    """Load the typed order and product tables and run a SQL text over them by name."""
     tables = {
-        "order_detail": conform.conform_orders(orders_table(spark, folder)),
-        "sku_detail": conform.conform_products(products_table(spark, folder)),
+        "order_detail": load_order_lines(spark, folder, "sql_order_detail"),
+        "sku_detail": load_products(spark, folder, "sql_sku_detail"),
     }
     return run_sql(spark, text, tables)
 

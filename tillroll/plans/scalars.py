@@ -28,9 +28,10 @@ def date_from_text(spark: SparkSession, folder: str) -> DataFrame:
 
 def timestamp_from_text(spark: SparkSession, folder: str) -> DataFrame:
     """Every order line with the strict timestamp parse; malformed text fails the query."""
-    o = orders_table(spark, folder)
-    return o.select("order_id", "order_date",
-                    dates.strict_order_ts("order_date").alias("order_ts"))
+    stamp = dates.strict_order_ts("order_date")
+    # As a filter the check runs even if nobody reads the parsed column.
+    o = orders_table(spark, folder).where(stamp.isNotNull() | F.col("order_date").isNull())
+    return o.select("order_id", "order_date", stamp.alias("order_ts"))
 
 
 def filter_months(spark: SparkSession, folder: str, period: Period = Q4_2021) -> DataFrame:

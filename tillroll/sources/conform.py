@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.functions.dates import order_day
+from tillroll.functions.dates import order_day, wall_clock
 from tillroll.schemas import (
     CUSTOMER_SCHEMA, FLAG_COLUMNS, MONEY, MONEY_COLUMNS, ORDER_SCHEMA, PRODUCT_SCHEMA,
 )
@@ -89,17 +89,10 @@ def conform_products(raw: DataFrame) -> DataFrame:
     return conform_types(raw, PRODUCT_SCHEMA, PRODUCT_NULL_TOKENS)
 
 
-def timestamp_from_text(c: Column) -> Column:
-    """``YYYY-MM-DD HH:MM:SS`` (or a bare day, at midnight) as a wall-clock timestamp."""
-    ts = F.when(F.length(c) == 10, F.try_to_timestamp(c, F.lit("yyyy-MM-dd"))) \
-        .otherwise(F.try_to_timestamp(c, F.lit("yyyy-MM-dd HH:mm:ss")))
-    return ts.cast("timestamp_ntz")
-
-
 def conform_customers(raw: DataFrame) -> DataFrame:
     """Typed customer rows: the creation time as a timestamp without zone."""
     created = F.col("created_at")
     if _is_text(raw, "created_at"):
-        created = timestamp_from_text(created)
+        created = wall_clock(created)
     return raw.select(F.col("customer_id").cast("string").alias("customer_id"),
                       created.cast(CUSTOMER_SCHEMA["created_at"].dataType).alias("created_at"))
