@@ -46,6 +46,17 @@ def hops(heads: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(heads[:-1], counts) + HOP * within, first
 
 
+def hop_sums(table: np.ndarray, term: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The sum of the table's rows for the terms of each run; the table's last row is zero."""
+    sizes = np.diff(np.concatenate([starts, [len(term)]]))
+    padded = np.full((len(starts), HOP), len(table) - 1)
+    padded[np.arange(HOP) < sizes[:, None]] = term
+    sums = np.zeros((len(starts), table.shape[1]), np.float32)
+    for k in range(HOP):
+        sums += table[padded[:, k]]
+    return sums
+
+
 def each_block(batches: Iterator[pa.RecordBatch], hasher: Hasher) -> Iterator[tuple]:
     """Batch, first row and words of one block of texts after another."""
     for batch in batches:
@@ -82,20 +93,18 @@ def latent_terms(docs: DataFrame, weights: np.ndarray) -> np.ndarray:
     """
     spark = docs.sparkSession
     start = np.random.default_rng(11).normal(size=(TERMS, RANK + EXTRA)).astype(np.float32) * weights[:, None]
-    shared = spark.sparkContext.broadcast(start.astype(np.float32))
+    shared = spark.sparkContext.broadcast(np.vstack([start, np.zeros_like(start[:1])]).astype(np.float32))
     height = TERMS // SLICES
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((TERMS, RANK + EXTRA), np.float32)
+        total = np.zeros((RANK + EXTRA, TERMS))
         for _, _, words, heads in each_block(batches, Hasher(LOWER_VALUES)):
             term = (words & np.uint64(TERMS - 1)).astype(np.int64)
             starts, _ = hops(heads)
-            passages = np.add.reduceat(shared.value[term], starts, axis=0)
-            sizes = np.diff(np.concatenate([starts, [len(term)]]))
-            owner = np.repeat(np.arange(len(starts)), sizes)
-            order = np.argsort(term.astype(np.int16), kind="stable")
-            heads_of = np.flatnonzero(np.diff(term[order], prepend=-1))
-            total[term[order][heads_of]] += np.add.reduceat(passages[owner[order]], heads_of, axis=0)
+            owner = np.repeat(np.arange(len(starts)), np.diff(np.concatenate([starts, [len(term)]])))
+            for k, column in enumerate(np.ascontiguousarray(hop_sums(shared.value, term, starts).T)):
+                total[k] += np.bincount(term, column[owner], minlength=TERMS)
+        total = np.ascontiguousarray(total.T, np.float32)
         part = int(np.random.default_rng(total.view(np.uint32)[::997].ravel()).integers(32))
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.arange(SLICES, dtype=np.int32)), pa.array(np.full(SLICES, part, np.int32)),
@@ -186,7 +195,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc
     counts = term_counts(texts)
     weights = np.log(1 + counts.sum() / HOP / np.maximum(counts, 1)).astype(np.float32)
     space = latent_terms(texts, weights)
-    shared = spark.sparkContext.broadcast(space)
+    shared = spark.sparkContext.broadcast(np.vstack([space, np.zeros_like(space[:1])]))
     places: dict[int, list[int]] = {}
     for k, (_, words, _, _) in enumerate(questions):
         places.setdefault(-(-len(words) // HOP) + 1, []).append(k)
@@ -199,7 +208,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc
         for batch, row, words, heads in each_block(batches, Hasher(LOWER_VALUES)):
             term = (words & np.uint64(TERMS - 1)).astype(np.int64)
             starts, first = hops(heads)
-            sums = np.add.reduceat(shared.value[term], starts, axis=0)
+            sums = hop_sums(shared.value, term, starts)
             held = np.bitwise_or.reduceat(word_marks(words), starts, axis=0)
             owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
             ends = heads[1:][owner]
