@@ -56,19 +56,40 @@ def test_repeats_match_a_search_over_all_strings(docs, texts):
         assert got[i]["source"] == "s"
 
 
-def test_near_duplicates_match_all_pairs(docs, texts):
+def near_groups(texts):
+    """Size of the shingle set and smallest linked position of each text, by comparing all pairs."""
     sets = []
     for t in texts:
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
         sets.append({tuple(words[k:k + 5]) for k in range(max(1, len(words) - 4))} if words else set())
-    label = list(range(len(texts)))
-    for _ in texts:
-        for a, one in enumerate(sets):
-            for b, two in enumerate(sets):
-                if one and two and 100 * len(one & two) >= 80 * len(one | two):
-                    label[a] = label[b] = min(label[a], label[b])
+    links = [(a, b) for a, one in enumerate(sets) for b, two in enumerate(sets)
+             if a < b and one and two and 100 * len(one & two) >= 80 * len(one | two)]
+    label, before = list(range(len(texts))), None
+    while label != before:
+        before = list(label)
+        for a, b in links:
+            label[a] = label[b] = min(label[a], label[b])
+    return {i: (len(s), label[i]) for i, s in enumerate(sets)}
+
+
+def test_near_duplicates_match_all_pairs(docs, texts):
     got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in neardup.near_duplicates(docs).collect()}
-    assert got == {i: (len(s), label[i]) for i, s in enumerate(sets)}
+    assert got == near_groups(texts)
+
+
+def test_a_crowd_of_edited_copies_is_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(neardup, "BLOCK", 16)
+    rng, words, texts = random.Random(3), made_up(1, seed=9, words=150)[0].split(), []
+    for k in range(120):
+        edited = list(words)
+        for at in rng.sample(range(150), k % 9):
+            edited[at] = f"edit{rng.random()}"
+        texts.append(" ".join(edited))
+    expected = near_groups(texts)
+    assert 10 < len({label for _, label in expected.values()}) < 110
+    crowd = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in neardup.near_duplicates(crowd).collect()}
+    assert got == expected
 
 
 def test_sketches_never_rule_out_a_link():

@@ -21,11 +21,10 @@ their full shingle sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.bytetext import LOWER_VALUES, Hasher, blocks, mixed, shingles, text_bytes, word_bounds
@@ -35,10 +34,10 @@ from tillroll.llm.storage import written
 CHUNKS, CHUNK_SYMBOLS, SYMBOL_BITS = 10, 4, 16
 SYMBOLS = CHUNKS * CHUNK_SYMBOLS
 MOST_DIFFERENT = 2 * CHUNKS - 1
-PACKED = SYMBOLS * SYMBOL_BITS // 64
 MULTIPLIERS = np.random.default_rng(7).integers(1, 2**63, SYMBOLS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 SKETCH_BITS = 2048
-PIVOTS = (4, 16)  # members of a bucket that all others are compared with, round by round
+PIVOTS = 4  # members of a bucket that all others are compared with first
+BLOCK = 1024  # members of a bucket that are compared with as many others in one go
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int, hasher: Hasher) -> list[np.ndarray]:
@@ -105,26 +104,58 @@ def signed_documents(docs: DataFrame, doc_id: str, text: str, shingle_words: int
         "sketch array<long>"))
 
 
-def symbols_that_differ(a: str, b: str) -> Column:
-    """Number of symbols in which the packed signatures ``a`` and ``b`` differ."""
-    lanes = sum(1 << (SYMBOL_BITS * k) for k in range(64 // SYMBOL_BITS))
+def signs_of(batch: pa.RecordBatch, side: str = "") -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Set sizes, symbols and parity sketches of the batch's documents."""
+    symbols, sketches = (batch.column(f"{c}{side}").flatten().to_numpy() for c in ("signature", "sketch"))
+    return (batch.column(f"n_shingles{side}").to_numpy(), symbols.view(np.uint16).reshape(-1, SYMBOLS),
+            sketches.view(np.uint64).reshape(-1, SKETCH_BITS // 64))
 
-    def differing(k: int) -> Column:
-        bits = F.col(a)[k].bitwiseXOR(F.col(b)[k])
-        for shift in (8, 4, 2, 1):
-            bits = bits.bitwiseOR(F.shiftrightunsigned(bits, shift))
-        return F.bit_count(bits.bitwiseAND(F.lit(lanes)))
 
-    return reduce(lambda x, y: x + y, [differing(k) for k in range(PACKED)])
+def may_link(one: tuple, two: tuple, percent: int) -> np.ndarray:
+    """Whether sizes and sketches leave room for a link, row by row; either side may be a single row."""
+    apart = np.bitwise_count(one[2] ^ two[2]).sum(axis=-1, dtype=np.int64)
+    return (100 + percent) * apart <= (100 - percent) * (one[0] + two[0])
 
 
-def may_link(a: str, b: str, percent: int) -> Column:
-    """Whether the documents whose columns end in ``a`` and ``b`` can be similar enough."""
-    apart = reduce(lambda x, y: x + y, [
-        F.bit_count(F.col(f"sketch_{a}")[k].bitwiseXOR(F.col(f"sketch_{b}")[k])) for k in range(SKETCH_BITS // 64)])
-    both = F.col(f"n_shingles_{a}") + F.col(f"n_shingles_{b}")
-    return ((symbols_that_differ(f"signature_{a}", f"signature_{b}") <= MOST_DIFFERENT)
-            & ((100 + percent) * apart <= (100 - percent) * both))
+def block_pairs(cells: DataFrame, percent: int) -> DataFrame:
+    """The ``a, b`` pairs that may link a cell's two blocks, each only in the first bucket that both share."""
+    cell = ["key", "low", "high"]
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            held = batch if held is None else pa.concat_batches([held, batch])
+            at = np.stack([held.column(c).to_numpy() for c in cell])
+            cuts = [0, *(np.flatnonzero((at[:, 1:] != at[:, :-1]).any(axis=0)) + 1)]
+            for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+                yield within(held.slice(a, b - a))
+            held = held.slice(cuts[-1])
+        if held is not None and held.num_rows:
+            yield within(held)
+
+    def within(rows: pa.RecordBatch) -> pa.RecordBatch:
+        signs, labels = signs_of(rows), rows.column("label").dictionary_encode().indices.to_numpy()
+        block, low, high = (rows.column(c).to_numpy() for c in ("block", "low", "high"))
+        position = rows.column("position")[0].as_py()
+        right = np.flatnonzero(block == high)
+        others, left, found = tuple(x[right] for x in signs), [], []
+        for i in np.flatnonzero(block == low):
+            near = may_link(tuple(x[i] for x in signs), others, percent) & (labels[right] != labels[i])
+            if low[0] == high[0]:
+                near &= right > i
+            near = right[near]
+            same = signs[1][near] == signs[1][i]
+            chunks = same.reshape(-1, CHUNKS, CHUNK_SYMBOLS)
+            shared = (chunks.sum(axis=2, keepdims=True) - chunks == CHUNK_SYMBOLS - 1).reshape(-1, SYMBOLS)
+            near = near[(SYMBOLS - same.sum(axis=1) <= MOST_DIFFERENT) & (shared.argmax(axis=1) == position)]
+            left.append(np.full(len(near), i))
+            found.append(near)
+        ids, none = rows.column("id"), [np.empty(0, np.int64)]
+        return pa.RecordBatch.from_arrays(
+            [ids.take(pa.array(np.concatenate(none + x))) for x in (left, found)], ["a", "b"])
+
+    kind = cells.schema["id"].dataType.simpleString()
+    return cells.repartition(*cell).sortWithinPartitions(*cell).mapInArrow(compare, f"a {kind}, b {kind}")
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
@@ -168,7 +199,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     Documents with equal sets are linked through the smallest id among them.
     In each bucket of the index the members are first compared with a few
     pivots, which joins a large group of copies by a few pairs for each
-    member. Only members that are still apart are then compared in pairs.
+    member. Buckets whose members are still apart are then cut into blocks,
+    and tasks compare two blocks at a time; only pairs that may link leave them.
     """
     signed = written(signed_documents(docs, doc_id, text, shingle_words), "signatures")
     classes = written(
@@ -177,28 +209,31 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         "distinct-sets")
     signs = classes.select("id", "n_shingles", "signature", "sketch")
     texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).where("id is not null")
-    members = classes.select("id", F.explode("keys").alias("key"))
-    shared_keys = members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    members = classes.select("id", F.posexplode("keys").alias("position", "key"))
+    shared_keys = members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     members = written(members.join(shared_keys, "key"), "buckets")
 
-    kind = docs.schema[doc_id].dataType.simpleString()
-    links = docs.sparkSession.createDataFrame([], f"a {kind}, b {kind}")
-    labels = None
-    for turn, pivots in enumerate(PIVOTS):
-        here = apart_members(members, labels)
-        first = Window.partitionBy("key").orderBy(F.xxhash64("id", F.lit(turn)), "id")
-        chosen = (here.withColumn("n", F.row_number().over(first)).where(F.col("n") <= pivots)
-                  .select("key", F.col("id").alias("a"), F.col("label").alias("pivot_label")))
-        pairs = here.join(chosen, "key").where(F.col("label") != F.col("pivot_label")).select("a", F.col("id").alias("b"))
-        links, labels = with_links(links, labels, similar(pairs.distinct(), signs, percent), texts, shingle_words, percent)
-
-    apart = apart_members(members, labels).join(signs, "id")
-    one, two = (apart.select("key", *(F.col(c).alias(f"{c}_{side}") for c in apart.columns if c != "key"))
-                for side in "ab")
-    pairs = (one.join(two, (one.key == two.key) & (F.col("id_a") < F.col("id_b"))
-                      & (F.col("label_a") != F.col("label_b")) & may_link("a", "b", percent))
-             .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct())
-    links, labels = with_links(links, labels, pairs, texts, shingle_words, percent)
+    first = Window.partitionBy("key").orderBy(F.xxhash64("id"), "id")
+    pivots = (members.withColumn("place", F.row_number().over(first)).where(F.col("place") <= PIVOTS)
+              .select("key", F.col("id").alias("pivot")))
+    pairs = members.join(pivots, "key").where("id <> pivot").select(
+        F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct()
+    links = written(confirmed(similar(pairs, signs, percent), texts, shingle_words, percent), "links")
+    labels = smallest_reachable(links)
+
+    # Buckets of up to PIVOTS members have had all their pairs compared.
+    here = (members.where(F.col("n") > PIVOTS).join(labels, "id", "left")
+            .withColumn("label", F.coalesce("label", "id")))
+    split = (here.groupBy("key").agg(F.min("label").alias("least"), F.max("label").alias("most"))
+             .where("least <> most").select("key"))
+    blocks_here = F.ceil(F.col("n") / BLOCK)
+    cells = (here.join(split, "key").withColumn("block", F.pmod(F.xxhash64("id"), blocks_here))
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks_here - 1)))
+             .select("key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                     "block", "position", "id", "label"))
+    pairs = written(block_pairs(cells.join(signs, "id"), percent), "pairs")
+    links = links.unionByName(confirmed(pairs, texts, shingle_words, percent))
+    labels = smallest_reachable(links)
 
     known = classes.select("set_a", "set_b", "id").join(labels, "id", "left").select(
         "set_a", "set_b", F.coalesce("label", "id").alias("component_id"))
@@ -206,26 +241,15 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             .select(F.col("id").alias(doc_id), "n_shingles", F.coalesce("component_id", "id").alias("component_id")))
 
 
-def apart_members(members: DataFrame, labels: DataFrame | None) -> DataFrame:
-    """``key, id, label`` of the buckets that hold more than one component."""
-    if labels is None:
-        return members.withColumn("label", F.col("id"))
-    here = members.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
-    split = (here.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"))
-             .where("low <> high").select("key"))
-    return here.join(split, "key").select("key", "id", "label")
-
-
 def similar(pairs: DataFrame, signs: DataFrame, percent: int) -> DataFrame:
     """The ``a, b`` pairs whose signatures and sketches allow a link."""
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            one, two = signs_of(batch, "_a"), signs_of(batch, "_b")
+            near = may_link(one, two, percent) & ((one[1] != two[1]).sum(axis=1) <= MOST_DIFFERENT)
+            yield batch.select(["a", "b"]).filter(pa.array(near))
+
+    kind = pairs.schema["a"].dataType.simpleString()
     for side in "ab":
         pairs = pairs.join(signs.toDF(side, *(f"{c}_{side}" for c in signs.columns[1:])), side)
-    return pairs.where(may_link("a", "b", percent)).select("a", "b")
-
-
-def with_links(links: DataFrame, labels: DataFrame | None, pairs: DataFrame, texts: DataFrame,
-               shingle_words: int, percent: int) -> tuple[DataFrame, DataFrame]:
-    """All links with those among ``pairs``, and the smallest id that they reach from each id."""
-    new = written(confirmed(written(pairs, "pairs"), texts, shingle_words, percent), "links")
-    links = links.unionByName(new)
-    return links, smallest_reachable(links)
+    return pairs.mapInArrow(check, f"a {kind}, b {kind}")
