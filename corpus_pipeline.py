@@ -21,9 +21,16 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
-    copies = neardup.near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near copies: that with the smallest id, or any if none has an id.
+
+    Rows are told apart by a number of their own, as ids may be missing or repeat.
+    """
+    rows = written(docs.withColumn("row", F.monotonically_increasing_id()), "rows")
+    groups = neardup.near_duplicates(rows, "row").select("row", "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))
+    kept = (groups.join(rows.select("row", "doc_id"), "row").groupBy("component_id").agg(first.alias("first"))
+            .select("first.row"))
+    return rows.join(kept, "row", "left_semi").select(docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
