@@ -14,6 +14,9 @@ from tillroll.llm import decontamination, neardup, packing, quality, repeats
 from tillroll.llm.queries import SEQUENCE_TOKENS
 from tillroll.llm.storage import written
 
+# Passages of more than 50 words are to go; 51 words of English prose have about 310 bytes, short ones 250.
+PASSAGE_BYTES = 250
+
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
@@ -35,7 +38,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the long strings that occur elsewhere too; those left without a word go."""
-    cut = repeats.without_repeats(docs)
+    cut = repeats.without_repeats(docs, width=PASSAGE_BYTES)
     text = F.col("kept").cast("string")
     # A cut inside a character leaves bytes that are none.
     text = F.when(F.is_valid_utf8(text), text).otherwise(F.replace(F.make_valid_utf8(text), F.lit("�"), F.lit("")))

@@ -24,3 +24,14 @@ def test_one_row_of_repeated_and_unnamed_copies_is_left(spark):
     assert kept.columns == docs.columns
     expected = [(5, repeated), (None, unnamed), (8, mixed), (7, single), (None, made_up(4))]
     assert sorted((r["text"], r["doc_id"]) for r in kept.collect()) == sorted((t, i) for i, t in expected)
+
+
+def test_a_shared_passage_of_51_short_words_goes(spark):
+    rng = random.Random(11)
+    passage = " ".join("".join(rng.choices("aeilmnorst", k=4 + k % 2)) for k in range(51))
+    assert 250 <= len(passage) < 300
+    pages = [made_up(k) for k in range(20, 26)]
+    texts = [f"{pages[0]}\n{passage}\n{pages[1]}", f"{pages[2]}\t{passage}\t{pages[3]}", pages[4], pages[5]]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in enumerate(texts)], DOCS)
+    kept = {r["doc_id"]: r["text"] for r in corpus_pipeline.without_repeated_passages(spark, docs, "").collect()}
+    assert kept == {0: f"{pages[0]}\n\n{pages[1]}", 1: f"{pages[2]}\t\t{pages[3]}", 2: pages[4], 3: pages[5]}
