@@ -199,6 +199,38 @@ def test_licences_need_their_sentences_in_order(spark):
         (3, None, "s"), (4, "a licence for something", "s")], DOCS)
     got = {r["doc_id"]: (r["licence_sentences"], r["licences"]) for r in licences.licence_scan(rows).collect()}
     assert got[1] == (["mit_notice", "apache_notice"], ["MIT", "Apache-2.0"])
+def test_benchmark_items_far_from_their_window_are_found_by_rare_words(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "LEAST_COSINE", 2)  # nothing is that close
+    items = [" ".join(t.split()[:5 + k % 11]) for k, t in enumerate(made_up(60, seed=21))]
+    pages = made_up(60, seed=22)
+    expected = set()
+    for k, item in enumerate(items):
+        words, part = pages[k].split(), item.split()
+        if len(part) > 9:
+            part[4] = "other"
+        pages[k] = " ".join(words[:k] + part + words[k:])
+        expected.add((k, k))
+    rows = spark.createDataFrame(list(enumerate(pages)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(k, t, t.split()[-1]) for k, t in enumerate(items)],
+                                      "item_id long, text string, answer string")
+    found = {(r["doc_id"], r["item_id"]) for r in decontamination.benchmark_passages(rows, benchmark).collect()}
+    assert found == expected
+
+
+def test_benchmark_items_are_found_among_rarer_words_and_in_capitals(spark):
+    items = [" ".join(t.split()[:15]) for t in made_up(20, seed=21)]
+    accented = "où été à é è ê déjà élève école même très près après forêt fenêtre"
+    pages = made_up(200, seed=22)
+    for k, item in enumerate(items):
+        around = [f"{letter}{'xyz'[k % 3]}{'uvw'[k // 7]}q" for letter in "bcdfgh"] * 8
+        pages[k] = " ".join(around[:16] + item.split() + around[:33])
+    pages[30] = f"{pages[30]} {accented.upper()} {pages[31]}"
+    rows = spark.createDataFrame(list(enumerate(pages)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([*enumerate(items), (30, accented)], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in decontamination.benchmark_passages(rows, benchmark).collect()}
+    assert found == {(k, k) for k in [*range(20), 30]}
+
+
     assert got[2] == (["bsd_source", "bsd_grant"], [])
     assert got[3] == got[4] == ([], [])
 

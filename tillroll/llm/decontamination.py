@@ -3,9 +3,12 @@
 Latent semantic retrieval: passages are TF-IDF vectors over hashed words, and
 a randomised singular value decomposition over all passages of the corpus
 gives a space of few dimensions in which related passages lie close. Windows
-of every document are compared there with all benchmark items. Whatever is
-close enough is then read word by word: the longest common subsequence must
-cover most of the item, and the item's answer must be there as well.
+of every document are compared there with all benchmark items. Other text in
+a window can hide a short item from that comparison, so windows with one of an
+item's rarest words count as close too; no passage that holds enough of an item
+is without all of them. Whatever is close is then read word by word: the
+longest common subsequence must cover most of the item, and the item's answer
+must be there as well.
 """
 
 from __future__ import annotations
@@ -158,6 +161,18 @@ def common_subsequence(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return used
 
 
+def rare_words(questions: list[np.ndarray], weights: np.ndarray, least_share: float) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted words and the question of each: so many of its rarest that a passage without them lacks too much of it."""
+    found = []
+    for k, words in enumerate(questions):
+        rarest = np.argsort(-weights[(words & np.uint64(TERMS - 1)).astype(np.int64)], kind="stable")
+        chosen = np.unique(words[rarest[:int((1 - least_share) * len(words) + 1e-9) + 1]])
+        found.append((chosen, np.full(len(chosen), k)))
+    words, owners = (np.concatenate(x) for x in zip(*found, strict=True))
+    order = np.argsort(words, kind="stable")
+    return words[order], owners[order]
+
+
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text",
                        least_share: float = 0.7, least_answer: float = 0.5) -> DataFrame:
     """``doc_id, item_id, cosine, share, answer_share`` for each benchmark item found in a document.
@@ -166,14 +181,16 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc
     ``answer``; without an answer the item's last sentence stands for it. It
     is a set of questions of known size that every task gets whole. ``share``
     is the part of the item's words in the longest common subsequence with
-    the document's words there, ``answer_share`` that of the answer. Items
+    the document's words there, ``answer_share`` that of the answer. Case
+    doesn't count, that of accented letters included. Items
     without words and null or empty texts match nothing; equal items are all
     reported.
     """
     spark = docs.sparkSession
     columns = ["item_id", "text", "answer"] if "answer" in benchmark.columns else ["item_id", "text"]
-    items = benchmark.select(*columns).where("text is not null").toPandas()
-    texts = docs.select(F.col(f"`{text}`").alias("t"), F.col(f"`{doc_id}`").alias("i"))
+    items = (benchmark.select("item_id", *(F.lower(c).alias(c) for c in columns[1:]))
+             .where("text is not null").toPandas())
+    texts = docs.select(F.lower(F.col(f"`{text}`")).alias("t"), F.col(f"`{doc_id}`").alias("i"))
     kind = docs.schema[doc_id].dataType.simpleString()
     item_kind = benchmark.schema["item_id"].dataType.simpleString()
     schema = f"`{doc_id}` {kind}, item_id {item_kind}, cosine double, share double, answer_share double"
@@ -203,6 +220,13 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc
     latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-12)
     marks = np.stack([np.bitwise_or.reduce(word_marks(w), axis=0) for _, w, _, _ in questions])
     missing = np.array([(1 - least_share) * len(w) for _, w, _, _ in questions])
+    rare, rare_in = rare_words([w for _, w, _, _ in questions], weights, least_share)
+    may_be_rare = np.zeros(1 << 20, bool)  # by the upper 20 bits, which spares most words a search
+    may_be_rare[rare >> np.uint64(44)] = True
+    column = np.empty(len(questions), np.int64)  # place of each question among those of its width
+    widths = np.empty(len(questions), np.int64)
+    for width, members in places.items():
+        column[members], widths[members] = np.arange(len(members)), width
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, row, words, heads in each_block(batches, Hasher(LOWER_VALUES)):
@@ -212,6 +236,12 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc
             held = np.bitwise_or.reduceat(word_marks(words), starts, axis=0)
             owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
             ends = heads[1:][owner]
+            hits = np.flatnonzero(may_be_rare[words >> np.uint64(44)])
+            low, high = (np.searchsorted(rare, words[hits], side) for side in ("left", "right"))
+            times = high - low
+            within = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+            item_hit = rare_in[np.repeat(low, times) + within]
+            hop_hit = np.repeat(np.searchsorted(starts, hits, "right") - 1, times)
             best: dict[tuple[int, int], tuple] = {}
             for width, members in places.items():
                 windows, present = sums.copy(), held.copy()
@@ -221,7 +251,13 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc
                     present[:-k] |= np.where(same, held[k:], np.uint64(0))
                 windows /= np.maximum(np.linalg.norm(windows, axis=1, keepdims=True), 1e-12)
                 cosine = windows @ latent[members].T
-                near, item_near = np.nonzero(cosine >= LEAST_COSINE)
+                close = cosine >= LEAST_COSINE
+                here = widths[item_hit] == width
+                for k in range(width):
+                    at = hop_hit[here] - k
+                    same = (at >= 0) & (owner[at] == owner[hop_hit[here]])
+                    close[at[same], column[item_hit[here][same]]] = True
+                near, item_near = np.nonzero(close)
                 # An item with a word too many that is nowhere in the window needs no closer look.
                 absent = np.bitwise_count(marks[members][item_near] & ~present[near]).sum(axis=1)
                 likely = absent <= missing[members][item_near] + 1e-9
@@ -237,10 +273,10 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc
                         best[key] = max(found, best.get(key, found))
             if best:
                 at = pa.array([row + r for r, _ in best])
-                share, answer, close = zip(*best.values(), strict=True)
+                share, answer, cosines = zip(*best.values(), strict=True)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(1).take(at), pa.array([questions[k][0] for _, k in best]).cast(item_type),
-                     pa.array(close), pa.array(share), pa.array(answer)],
+                     pa.array(cosines), pa.array(share), pa.array(answer)],
                     [doc_id, "item_id", "cosine", "share", "answer_share"])
 
     item_type = pa.int64() if item_kind == "bigint" else pa.int32() if item_kind == "int" else pa.string()
