@@ -244,6 +244,63 @@ def test_audit_finds_exactly_the_damaged_records(spark, scratch):
     damaged = F.when(F.col("page_id") == 40, F.lit("shorter")).when(
         F.col("page_id") == 77, F.translate("html", "a", "b")).otherwise(F.col("html"))
     archives = []
+GNU = """ * This {what} is free software{mark} you can redistribute it and/or modify
+ * it under the terms of the GNU {kind}General Public License as published by
+ * the Free Software Foundation{stop} either version {version} of the License, or
+ * (at your option) any later version."""
+NOTICES = {
+    "GPL-3.0-or-later": GNU.format(what="program", mark=":", kind="", stop=",", version=3),
+    "GPL-2.0-or-later": GNU.format(what="program", mark=";", kind="", stop=";", version=2),
+    "AGPL-3.0-or-later": """# it is free software: you can redistribute it and/or modify
+# it under the terms of the GNU Affero General Public License as
+# published by the Free Software Foundation, either version 3 of the
+# License, or (at your option) any later version.""",
+    "LGPL-2.1-or-later": """This library is free software; you can redistribute it and/or
+modify it under the terms of the GNU Lesser General Public
+License as published by the Free Software Foundation; either
+version 2.1 of the License, or (at your option) any later version.""",
+    "LGPL-3.0-or-later": GNU.format(what="library", mark=":", kind="Lesser ", stop=",", version=3),
+    "MPL-2.0": """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/. */""",
+    "ISC": """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.""",
+    "Apache-2.0": """   Licensed under the Apache License, Version 2.0 (the "License");
+   you may not use this file except in compliance with the License.""",
+    "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT.""",
+    "All rights reserved": "Copyright (c) 2020 Some Company. All rights reserved.",
+}
+
+
+def test_licences_are_known_by_their_wrapped_notices(spark):
+    rows = spark.createDataFrame([(k, f"Some file\n\n{t}\n\nSome code") for k, t in NOTICES.items()],
+                                 "licence string, text string")
+    got = {r["licence"]: r for r in licences.licence_scan(rows).collect()}
+    assert {k: r["licences"] for k, r in got.items()} == {k: [k] for k in NOTICES}
+    assert got["MIT"]["licence_sentences"] == ["mit_grant", "mit_keep_notice", "as_is"]
+    one_line = rows.selectExpr("licence", "regexp_replace(text, '\\\\n[ *#]*', ' ') text").where("licence like '%GPL%'")
+    assert all(r["licences"] == [r["licence"]] for r in licences.licence_scan(one_line).collect())
+
+
+def test_licence_sentences_of_the_caller_are_found(spark):
+    rows = spark.createDataFrame([(1, "Hello. Do what you want with it. Bye.")], "doc_id long, text string")
+    own = licences.licence_scan(rows, sentences={"free": "do what you want with it"}, rules=(("Free", ("free",)),))
+    assert own.first()["licences"] == ["Free"]
+
+
     for name, html in (("one", F.col("html")), ("two", damaged)):
         path = os.path.join(scratch, f"archive-{name}")
         record = warc.resource_record(F.col("url"), html, "2024-01-01T00:00:00Z").alias("record")
