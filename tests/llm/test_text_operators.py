@@ -39,7 +39,10 @@ def no_docs(spark):
     return spark.createDataFrame([], DOCS)
 
 
-def test_repeats_match_a_search_over_all_strings(docs, texts):
+@pytest.mark.parametrize("crowd, at_once", [(repeats.CROWD, repeats.SORTED_AT_ONCE), (1, 50)])
+def test_repeats_match_a_search_over_all_strings(docs, texts, monkeypatch, crowd, at_once):
+    monkeypatch.setattr(repeats, "CROWD", crowd)  # with 1, every shared fingerprint is dealt to several buckets
+    monkeypatch.setattr(repeats, "SORTED_AT_ONCE", at_once)
     width, seen = 60, collections.Counter()
     raw = [(t or "").encode() for t in texts]
     for b in raw:

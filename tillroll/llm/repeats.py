@@ -9,8 +9,9 @@ here, so they are sorted bucket by bucket, and most of them never:
   alone, equal windows have their sample at the same place, which is what a
   difference cover gives by position, with fewer samples.
 * Fingerprints that occur once in the corpus rule out all their windows.
-* The windows left are dealt out by fingerprint. Each bucket is sorted by
-  itself, with a 48-bit name for the first ``width`` bytes of each suffix in
+* The windows left are dealt out by fingerprint, those of a fingerprint that
+  very many texts share also by some bits of their names. Each bucket is sorted
+  by itself, with a 64-bit name for the first ``width`` bytes of each suffix in
   place of long comparisons, next to their 64-bit fingerprint.
 """
 
@@ -27,9 +28,10 @@ from tillroll.llm.bytetext import Hasher, mixed, text_bytes
 from tillroll.llm.storage import written
 
 SORTED_AT_ONCE = 2_000_000
-NAME_BYTES = 6
+NAME_BYTES = 8
+CROWD = 100_000  # texts with one fingerprint whose windows a single bucket takes
 FINGERPRINTS = "key_a long, key_b long, fingerprint long, twice boolean"
-WINDOWS = "key_a long, key_b long, fingerprint long, start long, names binary"
+WINDOWS = "key_a long, key_b long, fingerprint long, part long, start long, names binary, places binary"
 SPANS = "key_a long, key_b long, start long, stop long"
 
 
@@ -80,44 +82,58 @@ def repeated_spans(docs: DataFrame, text: str, width: int) -> DataFrame:
 
     sampled = written(long_texts.mapInArrow(sample, FINGERPRINTS), "fingerprints")
     repeated = (sampled.groupBy("fingerprint")
-                .agg(F.min("key_a").alias("low"), F.max("key_a").alias("high"), F.max("twice").alias("twice"))
-                .where("twice or low <> high").select("fingerprint"))
+                .agg(F.min("key_a").alias("low"), F.max("key_a").alias("high"), F.max("twice").alias("twice"),
+                     F.count("*").alias("n"))
+                .where("twice or low <> high")
+                .select("fingerprint", F.when(F.col("n") > CROWD, F.struct(
+                    "fingerprint", F.pow(F.lit(2), F.ceil(F.log2(F.col("n") / CROWD))).cast("long").alias("parts"))).alias("crowd")))
     wanted = (sampled.select("key_a", "key_b", "fingerprint").join(repeated, "fingerprint")
-              .groupBy("key_a", "key_b").agg(F.collect_set("fingerprint").alias("wanted")))
+              .groupBy("key_a", "key_b").agg(F.collect_set("fingerprint").alias("wanted"), F.collect_set("crowd").alias("crowds")))
 
     def name_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher()
         for batch in batches:
             data, offsets = text_bytes(batch.column("text"))
             lists = batch.column("wanted")
-            rows, prints, starts, names, held = [], [], [], [], 0
+            rows, prints, parts, starts, names, places, held = [], [], [], [], [], [], 0
 
             def out() -> pa.RecordBatch:
                 at = pa.array(rows, pa.int64())
                 return pa.RecordBatch.from_arrays(
                     [batch.column("key_a").take(at), batch.column("key_b").take(at),
-                     pa.array(prints, pa.int64()), pa.array(starts, pa.int64()), pa.array(names, pa.binary())],
-                    ["key_a", "key_b", "fingerprint", "start", "names"])
+                     pa.array(prints, pa.int64()), pa.array(parts, pa.int64()), pa.array(starts, pa.int64()),
+                     pa.array(names, pa.binary()), pa.array(places, pa.binary())],
+                    ["key_a", "key_b", "fingerprint", "part", "start", "names", "places"])
 
             for i in range(batch.num_rows):
                 part = data[offsets[i]:offsets[i + 1]]
                 first, stop, values = covering_sample(mixed(hasher.windows(part, width // 2)), width)
                 values = values.view(np.int64)
-                hashes = mixed(hasher.windows(part, width)).view(np.uint8).reshape(-1, 8)
+                hashes = mixed(hasher.windows(part, width))
+                crowds = {c["fingerprint"]: c["parts"] for c in batch.column("crowds")[i].as_py()}
                 for k in np.flatnonzero(np.isin(values, lists[i].values.to_numpy())):
-                    rows.append(i)
-                    prints.append(values[k])
-                    starts.append(first[k])
-                    names.append(hashes[first[k]:stop[k], :NAME_BYTES].tobytes())
-                    held += NAME_BYTES * (stop[k] - first[k])
+                    run = hashes[first[k]:stop[k]]
+                    pieces = [(0, run.tobytes(), b"")]
+                    if values[k] in crowds:
+                        share = run & np.uint64(crowds[values[k]] - 1)
+                        pieces = [(int(s), run[share == s].tobytes(), np.flatnonzero(share == s).astype(np.int32).tobytes())
+                                  for s in np.unique(share)]
+                    for share, named, at in pieces:
+                        rows.append(i)
+                        prints.append(values[k])
+                        parts.append(share)
+                        starts.append(first[k])
+                        names.append(named)
+                        places.append(at)
+                    held += NAME_BYTES * len(run)
                 if held > 1 << 23:
                     yield out()
-                    rows, prints, starts, names, held = [], [], [], [], 0
+                    rows, prints, parts, starts, names, places, held = [], [], [], [], [], [], 0
             if rows:
                 yield out()
 
     def sort_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.empty((0, 5), np.int64)  # name, key_a, key_b, start, whether it is known to repeat
+        seen = np.empty((0, 6), np.int64)  # name, key_a, key_b, start, whether it is known to repeat, bucket
         waiting, held = [], 0
 
         def merged() -> tuple[np.ndarray, pa.RecordBatch]:
@@ -129,18 +145,22 @@ def repeated_spans(docs: DataFrame, text: str, width: int) -> DataFrame:
             spans = runs(every[several & (every[:, 4] == 0)], width)
             kept = every[new]
             kept[several[new], 4] = 1
-            return kept, spans
+            return kept[kept[:, 5] == bucket[-1]], spans  # rows come in order, so all other buckets are finished
 
         for batch in batches:
             blob, offsets = text_bytes(batch.column("names"))
             counts = np.diff(offsets) // NAME_BYTES
-            names = np.zeros((counts.sum(), 8), np.uint8)
-            names[:, :NAME_BYTES] = blob.reshape(-1, NAME_BYTES)
-            names = names.view(np.int64).ravel() ^ np.repeat(batch.column("fingerprint").to_numpy(), counts)
+            if not counts.sum():
+                continue
+            fingerprints = batch.column("fingerprint").to_numpy()
+            names = np.frombuffer(blob.tobytes(), np.int64) ^ np.repeat(fingerprints, counts)
+            bucket = np.repeat(fingerprints + batch.column("part").to_numpy(), counts)
             within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+            scattered, offsets = text_bytes(batch.column("places"))
+            within[np.repeat(np.diff(offsets) > 0, counts)] = np.frombuffer(scattered.tobytes(), np.int32)
             columns = [np.repeat(batch.column(c).to_numpy(), counts) for c in ("key_a", "key_b", "start")]
             waiting.append(np.stack([names, columns[0], columns[1], columns[2] + within,
-                                     np.zeros(len(within), np.int64)], axis=1))
+                                     np.zeros(len(within), np.int64), bucket], axis=1))
             held += len(within)
             if held >= SORTED_AT_ONCE:
                 seen, spans = merged()
@@ -151,7 +171,8 @@ def repeated_spans(docs: DataFrame, text: str, width: int) -> DataFrame:
 
     texts = long_texts.dropDuplicates(["key_a", "key_b"])
     windows = texts.join(wanted, ["key_a", "key_b"]).mapInArrow(name_windows, WINDOWS)
-    spans = windows.repartition("fingerprint").mapInArrow(sort_bucket, SPANS)
+    keys = ["fingerprint", "part"]
+    spans = windows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(sort_bucket, SPANS)
     copies = (docs.select(*text_keys(text), F.octet_length(text).alias("stop"))
               .where(F.col("stop") >= width).groupBy("key_a", "key_b")
               .agg(F.count("*").alias("n"), F.max("stop").cast("long").alias("stop")).where("n > 1")
