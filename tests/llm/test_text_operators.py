@@ -180,6 +180,12 @@ def test_factorization_machine_on_held_out_texts():
     assert ((machine.probability(*found, 200) >= 0.5) == labels[400:]).mean() > 0.98
 
 
+def test_copies_of_a_labelled_text_are_learnt_once(spark):
+    rows = [(t, 0) for t in made_up(50)] + [("the same text", 1)] * 500 + [("the same text", 0)] * 20
+    sample = toxicity.training_sample(spark.createDataFrame(rows, "text string, toxic int"), 1000).collect()
+    assert sorted(map(tuple, sample)) == sorted(set(rows))
+
+
 def test_benchmark_items_are_found_with_small_changes(spark):
     items = made_up(6, seed=9, words=40)
     changed = items[1].split()

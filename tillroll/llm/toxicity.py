@@ -113,21 +113,27 @@ def fit_machine(texts: list[str], labels: np.ndarray, epochs: int = 20, batch: i
     return machine
 
 
+def training_sample(labelled: DataFrame, size: int) -> DataFrame:
+    """About ``size`` different rows of ``text, toxic``, picked by a hash of the text; copies count once."""
+    different = labelled.select(F.xxhash64("text"), "toxic").distinct().count()
+    share = min(1, size / max(different, 1))
+    return labelled.where(F.pmod(F.xxhash64("text"), F.lit(2**30)) < int(share * 2**30)).distinct()
+
+
 def toxicity_scores(docs: DataFrame, labelled: DataFrame, text: str = "text",
                     training_documents: int = TRAINING_DOCUMENTS) -> DataFrame:
     """Add ``score``, the probability that a document is toxic, from its whole text alone.
 
     ``labelled`` has columns ``text`` and ``toxic`` (1 or 0; rows with a null
-    are left out). About ``training_documents`` of its rows with texts of up
-    to 20,000 bytes are used, picked by a hash of the text. A null text
+    are left out). About ``training_documents`` of its different rows with texts
+    of up to 20,000 bytes are used, picked by a hash of the text. A null text
     counts as empty and gets the score of a text without terms. Without
     labels of both kinds every document gets one low or high score. An input
     column ``score`` is replaced.
     """
     labelled = (labelled.select("text", F.col("toxic").cast("int").alias("toxic")).dropna()
                 .where(F.octet_length("text") <= TRAINING_TEXT_BYTES))
-    share = min(1, training_documents / max(labelled.count(), 1))
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(2**30)) < int(share * 2**30))
+    sample = training_sample(labelled, training_documents)
 
     def fit(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["text", "toxic"])
