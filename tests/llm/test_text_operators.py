@@ -199,15 +199,6 @@ def test_benchmark_items_are_found_with_small_changes(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found} == {(3, 0), (9, 1)}
 
 
-def test_licences_need_their_sentences_in_order(spark):
-    rows = spark.createDataFrame([
-        (1, "Some text\nReleased under the MIT License.\nLicensed under the Apache License, Version 2.0.", "s"),
-        (2, "Redistributions of source code must retain the above copyright notice, this list of conditions and the "
-            "following disclaimer. Redistribution and use in source and binary forms, with or without\nmodification, "
-            "are permitted provided that the following conditions are met:", "s"),
-        (3, None, "s"), (4, "a licence for something", "s")], DOCS)
-    got = {r["doc_id"]: (r["licence_sentences"], r["licences"]) for r in licences.licence_scan(rows).collect()}
-    assert got[1] == (["mit_notice", "apache_notice"], ["MIT", "Apache-2.0"])
 def test_benchmark_items_far_from_their_window_are_found_by_rare_words(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "LEAST_COSINE", 2)  # nothing is that close
     items = [" ".join(t.split()[:5 + k % 11]) for k, t in enumerate(made_up(60, seed=21))]
@@ -240,19 +231,19 @@ def test_benchmark_items_are_found_among_rarer_words_and_in_capitals(spark):
     assert found == {(k, k) for k in [*range(20), 30]}
 
 
+def test_licences_need_their_sentences_in_order(spark):
+    rows = spark.createDataFrame([
+        (1, "Some text\nReleased under the MIT License.\nLicensed under the Apache License, Version 2.0.", "s"),
+        (2, "Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+            "following disclaimer. Redistribution and use in source and binary forms, with or without\nmodification, "
+            "are permitted provided that the following conditions are met:", "s"),
+        (3, None, "s"), (4, "a licence for something", "s")], DOCS)
+    got = {r["doc_id"]: (r["licence_sentences"], r["licences"]) for r in licences.licence_scan(rows).collect()}
+    assert got[1] == (["mit_notice", "apache_notice"], ["MIT", "Apache-2.0"])
     assert got[2] == (["bsd_source", "bsd_grant"], [])
     assert got[3] == got[4] == ([], [])
 
 
-def test_audit_finds_exactly_the_damaged_records(spark, scratch):
-    from pyspark.sql import functions as F
-
-    # Made-up pages; the second replica is damaged on purpose.
-    pages = spark.createDataFrame([(i, f"http://x/{i}", t) for i, t in enumerate([*made_up(300), None, ""])],
-                                  "page_id long, url string, html string").withColumn("file", F.col("page_id") % 3)
-    damaged = F.when(F.col("page_id") == 40, F.lit("shorter")).when(
-        F.col("page_id") == 77, F.translate("html", "a", "b")).otherwise(F.col("html"))
-    archives = []
 GNU = """ * This {what} is free software{mark} you can redistribute it and/or modify
  * it under the terms of the GNU {kind}General Public License as published by
  * the Free Software Foundation{stop} either version {version} of the License, or
@@ -310,6 +301,15 @@ def test_licence_sentences_of_the_caller_are_found(spark):
     assert own.first()["licences"] == ["Free"]
 
 
+def test_audit_finds_exactly_the_damaged_records(spark, scratch):
+    from pyspark.sql import functions as F
+
+    # Made-up pages; the second replica is damaged on purpose.
+    pages = spark.createDataFrame([(i, f"http://x/{i}", t) for i, t in enumerate([*made_up(300), None, ""])],
+                                  "page_id long, url string, html string").withColumn("file", F.col("page_id") % 3)
+    damaged = F.when(F.col("page_id") == 40, F.lit("shorter")).when(
+        F.col("page_id") == 77, F.translate("html", "a", "b")).otherwise(F.col("html"))
+    archives = []
     for name, html in (("one", F.col("html")), ("two", damaged)):
         path = os.path.join(scratch, f"archive-{name}")
         record = warc.resource_record(F.col("url"), html, "2024-01-01T00:00:00Z").alias("record")
@@ -324,6 +324,19 @@ def test_licence_sentences_of_the_caller_are_found(spark):
         assert content[r["offset"]:].startswith(b"WARC/1.0\r\n")
 
 
+def test_audit_counts_equal_records(spark):
+    schema = "file string, offset long, length long, digest string, uri string"
+    far = 3 * warc.RANGE_BYTES
+    whole = [("f", 0, 50, "a", "u"), ("f", 50, 50, "b", "v"), ("f", 100, 50, "a", "u"), ("f", far, 50, "a", "u"),
+             ("g", 0, 50, "a", "u")]
+    for lost in (0, 2, 3):
+        part = [r for k, r in enumerate(whole) if k != lost]
+        one, two = (spark.createDataFrame(rows, schema) for rows in (whole, part))
+        for first, second, name in ((one, two, "first"), (two, one, "second")):
+            rows = warc.differing_records(first, second).collect()
+            assert [(r["file"], r["digest"], r["replica"]) for r in rows] == [("f", "a", name)]
+
+
 def test_empty_tables_give_no_rows(spark, no_docs):
     benchmark = spark.createDataFrame([(1, "some words to find")], "item_id long, text string")
     labelled = spark.createDataFrame([], "text string, toxic int")

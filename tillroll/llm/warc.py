@@ -83,7 +83,8 @@ def differing_records(first: DataFrame, second: DataFrame) -> DataFrame:
 
     ``replica`` is "first" or "second". An altered record gives a row for
     each. Records that have only moved, because an earlier one grew or
-    shrank, give none. Two empty replicas are equal.
+    shrank, give none. Of equal records in a file, as many are given as one
+    replica has more than the other, the last ones. Two empty replicas are equal.
     """
     first, second = written(first, "first"), written(second, "second")
     longest = first.union(second).agg(F.max("offset")).first()[0] or 0
@@ -101,8 +102,12 @@ def differing_records(first: DataFrame, second: DataFrame) -> DataFrame:
         a, b = (t.select("file", "range", F.col("hash").alias(name)) for t, name in zip(here, "ab", strict=True))
         suspects = a.join(b, ["file", "range"], "full").where(~F.col("a").eqNullSafe(F.col("b"))).select("file", "range")
     suspects = written(suspects, "suspects")
+    # Ranges that agree hold the same records on both sides, so equal ones are counted in the others alone.
+    equal = Window.partitionBy("file", "digest").orderBy("offset")
     left, right = (r.withColumn("range", F.floor(F.col("offset") / RANGE_BYTES))
-                   .join(suspects, ["file", "range"], "left_semi").drop("range") for r in (first, second))
-    only = [x.join(y.select("file", "digest"), ["file", "digest"], "left_anti").withColumn("replica", F.lit(name))
+                   .join(suspects, ["file", "range"], "left_semi").withColumn("copy", F.row_number().over(equal))
+                   for r in (first, second))
+    record = ["file", "digest", "copy"]
+    only = [x.join(y.select(record), record, "left_anti").withColumn("replica", F.lit(name))
             for x, y, name in ((left, right, "first"), (right, left, "second"))]
     return only[0].unionByName(only[1]).select("file", "replica", "offset", "length", "digest", "uri")
