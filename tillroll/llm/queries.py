@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import compression, decontamination, licences, neardup, packing, quality, repeats, shards, toxicity
+from tillroll.llm import (
+    compression, decontamination, jaccard, licences, neardup, packing, quality, repeats, shards, toxicity,
+)
 
 SEQUENCE_TOKENS = 2048
 SHARDS = 8
@@ -79,3 +81,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def licences_found(spark: SparkSession, folder: str) -> DataFrame:
     """The licences that each document's sentences name."""
     return licences.licence_scan(documents(spark, folder).select("doc_id", "text")).drop("text")
+
+
+def overlapping_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents linked by 80% equal sets of five-word sequences."""
+    return jaccard.overlapping_documents(documents(spark, folder))
