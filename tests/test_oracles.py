@@ -16,7 +16,7 @@ import pytest
 from oracle import diff, duck_rows, folder, same_rows
 
 PLAN_MODULES = ["daytype", "decline", "forecast", "scalars", "ingest", "cohorts", "reports",
-                "exports"]
+                "exports", "buying", "jobs"]
 
 
 def _pairs():
