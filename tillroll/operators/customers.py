@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.orders import DAY, money, with_day
 
-RANGES = 256
+RANGES = 128
 
 
 def customer_totals(orders: DataFrame) -> DataFrame:
@@ -32,8 +32,7 @@ def customers_below(totals: DataFrame, column: str, ranges: int = RANGES) -> Dat
     counts = counts.withColumn("number", number)
     cuts = sorted(set(counts.approxQuantile("number", [k / ranges for k in range(1, ranges)], 1 / (4 * ranges))))
     # The range of a value is the number of cuts up to it; every task finds the same one.
-    bounds = F.array(*map(F.lit, cuts)) if cuts else F.array().cast("array<double>")
-    counts = counts.withColumn("range", F.size(F.filter(bounds, lambda cut: cut <= F.col("number"))))
+    counts = counts.withColumn("range", sum(((F.col("number") >= cut).cast("int") for cut in cuts), F.lit(0)))
     before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)  # over one row for each range
     earlier = counts.groupBy("range").agg(F.sum("n").alias("n")).select(
         "range", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier"))
