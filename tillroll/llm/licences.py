@@ -124,6 +124,6 @@ def licence_scan(docs: DataFrame, text: str = "text", sentences: dict[str, str]
     found = F.filter(F.transform(telling, lambda s: F.try_element_at(names, normalised_sentence(s))),
                      lambda name: name.isNotNull())
     order = F.concat(F.lit(","), F.array_join("licence_sentences", ","), F.lit(","))
-    matches = [F.when(order.rlike("," + ",(?:[^,]+,)*".join(parts) + ","), F.lit(licence)) for licence, parts in rules]
+    matches = [F.when(order.rlike("," + ",(?:.*,)?".join(parts) + ","), F.lit(licence)) for licence, parts in rules]
     return (docs.withColumn("licence_sentences", found)
             .withColumn("licences", F.array_distinct(F.array_compact(F.array(*matches)))))
