@@ -34,7 +34,7 @@ class WordEncoder(dict):
     follows, so such texts are encoded word by word; others as a whole.
     """
 
-    def __init__(self, ranks: bytes):
+    def __init__(self, ranks: bytes, vocabulary: bytes):
         import re
 
         import tiktoken
@@ -43,8 +43,17 @@ class WordEncoder(dict):
         self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, special_tokens={}, mergeable_ranks={
             base64.b64decode(token): int(rank) for token, rank in pairs})
         self.joined_spaces = re.compile(r" (?:\s|$)").search
+        # The words of special tokens, and runs so long that the encoder above would exhaust its stack.
+        self.awkward = re.compile(r"<\||\s{10000}").search
+        self.vocabulary, self.whole = vocabulary, None
 
     def ids(self, text: str) -> bytes:
+        if self.awkward(text):
+            if self.whole is None:
+                from tokenizers import Tokenizer
+
+                self.whole = Tokenizer.from_str(self.vocabulary.decode())
+            return array("I", self.whole.encode(text, add_special_tokens=False).ids).tobytes()
         return array("I", self.encoding.encode_ordinary(text)).tobytes()
 
     def __missing__(self, word: str) -> bytes:
@@ -54,7 +63,7 @@ class WordEncoder(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
-        if self.joined_spaces(text):
+        if self.joined_spaces(text) or self.awkward(text):
             return self.ids(text)
         first, *rest = text.split(" ")
         return self.ids(first) + b"".join([self[word] for word in rest])
@@ -67,19 +76,20 @@ def token_pieces(docs: DataFrame, ranks_file: str, capacity: int, end_id: int =
     Returns ``doc_id, piece, start, length, ids``; ``ids`` holds
     little-endian unsigned 32-bit ids. Only a document longer than
     ``capacity`` is cut, and only its first piece may then be shorter than
-    that. A null text counts as empty and gives one piece of length 1.
+    that. A null text counts as empty and gives one piece of length 1. The
+    full vocabulary lies beside ``ranks_file`` under the same name with the ending ``json``.
     """
-    with open(ranks_file, "rb") as file:
+    with open(ranks_file, "rb") as ranks, open(os.path.splitext(ranks_file)[0] + ".json", "rb") as vocabulary:
         # Spark keeps a broadcast value in each Python worker, so what its encoder remembers of one
         # task serves the next.
-        shared = docs.sparkSession.sparkContext.broadcast({"ranks": file.read()})
+        shared = docs.sparkSession.sparkContext.broadcast({"ranks": ranks.read(), "vocabulary": vocabulary.read()})
     kind = docs.schema[doc_id].dataType.simpleString()
     schema = f"`{doc_id}` {kind}, piece int, start long, length long, ids binary"
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if "encoder" not in shared.value:
-            shared.value["encoder"] = WordEncoder(shared.value["ranks"])
+            shared.value["encoder"] = WordEncoder(shared.value["ranks"], shared.value["vocabulary"])
         encoder = shared.value["encoder"]
 
         def batch_of(owners: pa.Array, rows: list[tuple]) -> pa.RecordBatch:
