@@ -66,8 +66,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """The probability that each document is toxic, learnt from four in five of the labelled ones."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     docs = documents(spark, folder).select("doc_id", "text")
-    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
-    labelled = docs.where(~held_out).join(labels, "doc_id").select("text", "toxic")
+    labelled = toxicity.labelled_texts(docs, spark.read.parquet(f"{folder}/labels.parquet").where(~held_out))
     return (toxicity.toxicity_scores(docs, labelled)
             .select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")))
 

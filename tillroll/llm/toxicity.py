@@ -25,7 +25,6 @@ PREFIX_BYTES = (5, 7, 9)
 # than chance has it; the others tell single texts apart.
 TELLING = 4
 TRAINING_DOCUMENTS = 10_000
-TRAINING_TEXT_BYTES = 20_000
 LETTERS = np.isin(np.arange(256), [*range(65, 91), *range(97, 123)]) | (np.arange(256) >= 128)
 
 
@@ -120,19 +119,30 @@ def training_sample(labelled: DataFrame, size: int) -> DataFrame:
     return labelled.where(F.pmod(F.xxhash64("text"), F.lit(2**30)) < int(share * 2**30)).distinct()
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text",
+                   most: int = 2 * TRAINING_DOCUMENTS) -> DataFrame:
+    """``text, toxic`` of about ``most`` labelled documents, picked by a hash of the id.
+
+    Only so many labels go to the tasks that read the texts, and no text is shuffled.
+    """
+    labels = labels.select(doc_id, "toxic").dropna().distinct()
+    share = min(1, most / max(labels.count(), 1))
+    chosen = labels.where(F.pmod(F.xxhash64(doc_id), F.lit(2**30)) < int(share * 2**30))
+    return docs.select(doc_id, F.col(text).alias("text")).join(F.broadcast(chosen), doc_id).select("text", "toxic")
+
+
 def toxicity_scores(docs: DataFrame, labelled: DataFrame, text: str = "text",
                     training_documents: int = TRAINING_DOCUMENTS) -> DataFrame:
     """Add ``score``, the probability that a document is toxic, from its whole text alone.
 
     ``labelled`` has columns ``text`` and ``toxic`` (1 or 0; rows with a null
-    are left out). About ``training_documents`` of its different rows with texts
-    of up to 20,000 bytes are used, picked by a hash of the text. A null text
+    are left out). About ``training_documents`` of its different rows are used,
+    picked by a hash of the text. A null text
     counts as empty and gets the score of a text without terms. Without
     labels of both kinds every document gets one low or high score. An input
     column ``score`` is replaced.
     """
-    labelled = (labelled.select("text", F.col("toxic").cast("int").alias("toxic")).dropna()
-                .where(F.octet_length("text") <= TRAINING_TEXT_BYTES))
+    labelled = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).dropna()
     sample = training_sample(labelled, training_documents)
 
     def fit(group: pd.DataFrame) -> pd.DataFrame:
