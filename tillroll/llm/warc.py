@@ -36,6 +36,11 @@ def write_archive(records: DataFrame, path: str, record: str, file: str, order_b
      .write.partitionBy(file).option("lineSep", RECORD_END).text(path))
 
 
+def write_archive_parts(records: DataFrame, path: str, record: str) -> None:
+    """Write a compressed WARC file for each partition, with its records as they lie; nothing is shuffled."""
+    records.select(record).write.option("lineSep", RECORD_END).option("compression", "gzip").text(path)
+
+
 def read_archive(spark: SparkSession, path: str, file_pattern: str = r"([^/]+)$") -> DataFrame:
     """``file, offset, length, digest, uri`` of every record of the WARC files below ``path``.
 
