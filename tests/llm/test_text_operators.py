@@ -39,10 +39,10 @@ def no_docs(spark):
     return spark.createDataFrame([], DOCS)
 
 
-@pytest.mark.parametrize("crowd, at_once", [(repeats.CROWD, repeats.SORTED_AT_ONCE), (1, 50)])
-def test_repeats_match_a_search_over_all_strings(docs, texts, monkeypatch, crowd, at_once):
-    monkeypatch.setattr(repeats, "CROWD", crowd)  # with 1, every shared fingerprint is dealt to several buckets
-    monkeypatch.setattr(repeats, "SORTED_AT_ONCE", at_once)
+@pytest.mark.parametrize("crowd, few", [(repeats.CROWD, repeats.FEW), (repeats.CROWD, 1), (1, 1)])
+def test_repeats_match_a_search_over_all_strings(docs, texts, monkeypatch, crowd, few):
+    monkeypatch.setattr(repeats, "CROWD", crowd)  # with 1, windows of every shared fingerprint are named
+    monkeypatch.setattr(repeats, "FEW", few)  # with 1, every bucket is settled by ranks
     width, seen = 60, collections.Counter()
     raw = [(t or "").encode() for t in texts]
     for b in raw:
@@ -354,3 +354,17 @@ def test_columns_with_the_names_of_results_are_replaced(spark):
     assert repeats.without_repeats(rows).first()["n_bytes"] == 11
     assert repeats.without_repeats(rows).first()["kept"] == b"a few words"
     assert toxicity.toxicity_scores(rows, rows.selectExpr("text", "1 toxic")).columns.count("score") == 1
+
+
+@pytest.mark.parametrize("few", [repeats.FEW, 1])
+def test_repeats_in_periodic_and_patched_texts(spark, monkeypatch, few):
+    monkeypatch.setattr(repeats, "FEW", few)
+    rng, width = random.Random(6), 24
+    blocks = ["".join(rng.choices("ab", k=rng.randint(3, 40))) for _ in range(12)] + ["ab" * 30, "\0" * 50, "a" * 70]
+    texts = ["".join(rng.choices(blocks, k=rng.randint(1, 5))) + "".join(rng.choices("cdefgh", k=rng.randint(0, 50))) for _ in range(80)]
+    seen = collections.Counter(t[k:k + width] for t in texts for k in range(len(t) - width + 1))
+    got = {r["doc_id"]: bytes(r["kept"]).decode() for r in repeats.without_repeats(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3), width=width).collect()}
+    for i, t in enumerate(texts):
+        gone = {k + j for k in range(len(t) - width + 1) if seen[t[k:k + width]] > 1 for j in range(width)}
+        assert got[i] == "".join(c for k, c in enumerate(t) if k not in gone)

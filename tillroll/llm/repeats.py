@@ -4,15 +4,21 @@ A suffix array of the whole corpus would sort every suffix of every text.
 Only suffixes that share their first ``width`` bytes with another one matter
 here, so they are sorted bucket by bucket, and most of them never:
 
-* A sample of positions covers every window of ``width`` bytes: the window's
-  least fingerprint of half that width. As the choice depends on content
-  alone, equal windows have their sample at the same place, which is what a
-  difference cover gives by position, with fewer samples.
+* A sample of positions covers every window of ``width`` bytes: the place of
+  the window's least fingerprint. As the choice depends on content alone, equal
+  windows have their sample at the same place, which is what a difference
+  cover gives by position, with fewer samples.
 * Fingerprints that occur once in the corpus rule out all their windows.
-* The windows left are dealt out by fingerprint, those of a fingerprint that
-  very many texts share also by some bits of their names. Each bucket is sorted
-  by itself, with a 64-bit name for the first ``width`` bytes of each suffix in
-  place of long comparisons, next to their 64-bit fingerprint.
+* The stretches around the other samples are dealt out by fingerprint. In each
+  bucket they are ordered once by what follows the sample and once by what
+  precedes it, backwards. A suffix that starts before the sample is then
+  settled by two ranks: that of the bytes up to the sample, and that of the
+  sample's own suffix. No long comparison is made twice, and all are exact.
+
+A window that occurs earlier in the same text is known to repeat without
+this, and only its first occurrence goes on to a bucket. Fingerprints that very
+many texts share would make a bucket too large for a task. Their windows go on
+as 64-bit names instead, dealt out by name.
 """
 
 from __future__ import annotations
@@ -27,11 +33,12 @@ from pyspark.sql import functions as F
 from tillroll.llm.bytetext import Hasher, mixed, text_bytes
 from tillroll.llm.storage import written
 
-SORTED_AT_ONCE = 2_000_000
-NAME_BYTES = 8
-CROWD = 100_000  # texts with one fingerprint whose windows a single bucket takes
+CROWD = 50_000  # texts with one fingerprint from which on its windows are named instead
+FEW = 16  # stretches of a bucket that are compared pair by pair
+COMPARED_BYTES = 1 << 24
+NAMED, FINISHED = -1, -2  # in place of a sample's position
 FINGERPRINTS = "key_a long, key_b long, fingerprint long, twice boolean"
-WINDOWS = "key_a long, key_b long, fingerprint long, part long, start long, names binary, places binary"
+STRETCHES = "key_a long, key_b long, bucket long, start long, sample long, bytes binary"
 SPANS = "key_a long, key_b long, start long, stop long"
 
 
@@ -46,12 +53,96 @@ def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[:count], ahead[width - 1:width - 1 + count])
 
 
+def print_width(width: int) -> int:
+    """Bytes under a fingerprint: long ones are rarer, short ones need fewer samples to cover all windows."""
+    return max(width // 4, 1)
+
+
 def covering_sample(prints: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of windows with one least fingerprint: first window, one past the last, and fingerprint."""
-    least = sliding_least(prints, width - width // 2 + 1)
+    """Runs of windows with one sample: first window, one past the last, and the sample's place.
+
+    A window's sample is its least fingerprint by the upper 32 bits, the first one among equals.
+    """
+    lower = np.uint64(2**32 - 1)
+    least = sliding_least(prints & ~lower | np.arange(len(prints), dtype=np.uint64), width - print_width(width) + 1)
     cuts = np.flatnonzero(least[1:] != least[:-1]) + 1
     first = np.concatenate([[0], cuts])
-    return first, np.concatenate([cuts, [len(least)]]), least[first]
+    return first, np.concatenate([cuts, [len(least)]]), (least[first] & lower).astype(np.int64)
+
+
+def repeated_here(names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which windows of a text occur in it more than once, and which have occurred earlier in it."""
+    order = np.argsort(names, kind="stable")
+    same = names[order][1:] == names[order][:-1]
+    several, earlier = np.zeros(len(names), bool), np.zeros(len(names), bool)
+    earlier[order[1:][same]] = True
+    several[order[1:][same]] = several[order[:-1][same]] = True
+    return several, earlier
+
+
+def bounds(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of each run of true values."""
+    edges = np.flatnonzero(np.diff(np.concatenate([[0], chosen.astype(np.int8), [0]])))
+    return edges[::2], edges[1::2]
+
+
+def common_length(one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    """How many leading columns agree, row by row."""
+    differs = one != two
+    return np.where(differs.any(axis=1), differs.argmax(axis=1), one.shape[1])
+
+
+class Stretches:
+    """Strings of a few buckets with their samples below each other: what follows these, and what precedes them backwards."""
+
+    def __init__(self, texts: list[bytes], samples: np.ndarray, width: int):
+        self.texts, self.samples, self.width = texts, samples, width
+        self.before, self.after = samples, np.array([len(t) for t in texts]) - samples
+        self.back = np.zeros((len(texts), int(self.before.max(initial=0)) + 1), np.uint8)
+        self.ahead = np.zeros((len(texts), int(self.after.max(initial=0)) + 1), np.uint8)
+        for k, (text, at) in enumerate(zip(texts, samples, strict=True)):
+            values = np.frombuffer(text, np.uint8)
+            self.back[k, :at] = values[:at][::-1]
+            self.ahead[k, :len(values) - at] = values[at:]
+
+    def paired(self, one: np.ndarray, two: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Row, start and stop of what each pair of rows has in common around the sample, if that is a window or more."""
+        step = COMPARED_BYTES // (self.back.shape[1] + self.ahead.shape[1])
+        for k in range(0, len(one), step):
+            a, b = one[k:k + step], two[k:k + step]
+            left = np.minimum(common_length(self.back[a], self.back[b]), np.minimum(self.before[a], self.before[b]))
+            right = np.minimum(common_length(self.ahead[a], self.ahead[b]), np.minimum(self.after[a], self.after[b]))
+            long = left + right >= self.width
+            for row in (a[long], b[long]):
+                yield row, self.samples[row] - left[long], self.samples[row] + right[long]
+
+    def ranked(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The same for all rows of a large bucket, by ranks instead of pairs.
+
+        Two windows that start ``k`` bytes before their samples are equal if
+        these bytes are, and the rest of the window from the sample on.
+        """
+        ranks = []
+        for matrix in (self.back[rows], self.ahead[rows]):
+            order = np.argsort(np.ascontiguousarray(matrix).view(f"V{matrix.shape[1]}").ravel(), kind="stable")
+            ranks.append((order, common_length(matrix[order[1:]], matrix[order[:-1]])))
+        first, last = self.before[rows] - (self.before + self.after)[rows] + self.width, self.before[rows]
+        repeated = np.zeros((len(rows), int(last.max()) + 2), np.int8)
+        group = np.zeros((2, len(rows)), np.int64)
+        for k in range(int(first.min()), int(last.max()) + 1):
+            here = np.flatnonzero((first <= k) & (k <= last))
+            for side, (order, common) in enumerate(ranks):
+                group[side, order[1:]] = np.cumsum(common < (self.width - k if side else k))
+                group[side, order[0]] = 0
+            both = group[0, here] * len(rows) + group[1, here]
+            order = np.argsort(both)
+            same = np.flatnonzero(both[order][1:] == both[order][:-1])
+            repeated[here[order[same]], k] = repeated[here[order[same + 1]], k] = 1
+        edges = np.diff(repeated, axis=1, prepend=0)
+        row, most = np.nonzero(edges < 0)  # one past the farthest start before the sample
+        least = np.nonzero(edges > 0)[1]
+        own = rows[row]
+        return own, self.samples[own] - most + 1, self.samples[own] - least + self.width
 
 
 def repeated_spans(docs: DataFrame, text: str, width: int) -> DataFrame:
@@ -67,8 +158,8 @@ def repeated_spans(docs: DataFrame, text: str, width: int) -> DataFrame:
             data, offsets = text_bytes(batch.column("text"))
             rows, prints, twice = [], [], []
             for i in range(batch.num_rows):
-                every = mixed(hasher.windows(data[offsets[i]:offsets[i + 1]], width // 2))
-                distinct = np.unique(covering_sample(every, width)[2])
+                every = mixed(hasher.windows(data[offsets[i]:offsets[i + 1]], print_width(width)))
+                distinct = np.unique(every[covering_sample(every, width)[2]])
                 every.sort()
                 rows.append(np.full(len(distinct), i))
                 prints.append(distinct)
@@ -85,112 +176,107 @@ def repeated_spans(docs: DataFrame, text: str, width: int) -> DataFrame:
                 .agg(F.min("key_a").alias("low"), F.max("key_a").alias("high"), F.max("twice").alias("twice"),
                      F.count("*").alias("n"))
                 .where("twice or low <> high")
-                .select("fingerprint", F.when(F.col("n") > CROWD, F.struct(
-                    "fingerprint", F.pow(F.lit(2), F.ceil(F.log2(F.col("n") / CROWD))).cast("long").alias("parts"))).alias("crowd")))
-    wanted = (sampled.select("key_a", "key_b", "fingerprint").join(repeated, "fingerprint")
-              .groupBy("key_a", "key_b").agg(F.collect_set("fingerprint").alias("wanted"), F.collect_set("crowd").alias("crowds")))
+                .select("fingerprint", F.when(F.col("n") > CROWD, F.col("fingerprint")).alias("crowd")))
+    wanted = (sampled.select("key_a", "key_b", "fingerprint").join(repeated, "fingerprint").groupBy("key_a", "key_b")
+              .agg(F.collect_set("fingerprint").alias("wanted"), F.collect_set("crowd").alias("crowds")))
+
+    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """``STRETCHES``: the bytes of neighbouring windows and where their sample lies in them.
 
-    def name_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        Windows of a crowded fingerprint have names for bytes, and spans that are known already end at ``bucket``.
+        """
         hasher = Hasher()
         for batch in batches:
             data, offsets = text_bytes(batch.column("text"))
-            lists = batch.column("wanted")
-            rows, prints, parts, starts, names, places, held = [], [], [], [], [], [], 0
+            rows, held = [], 0
 
             def out() -> pa.RecordBatch:
-                at = pa.array(rows, pa.int64())
+                at, *columns, blobs = zip(*rows, strict=True)
                 return pa.RecordBatch.from_arrays(
-                    [batch.column("key_a").take(at), batch.column("key_b").take(at),
-                     pa.array(prints, pa.int64()), pa.array(parts, pa.int64()), pa.array(starts, pa.int64()),
-                     pa.array(names, pa.binary()), pa.array(places, pa.binary())],
-                    ["key_a", "key_b", "fingerprint", "part", "start", "names", "places"])
+                    [batch.column("key_a").take(pa.array(at)), batch.column("key_b").take(pa.array(at)),
+                     *(pa.array(c, pa.int64()) for c in columns), pa.array(blobs, pa.binary())],
+                    [c.split()[0] for c in STRETCHES.split(", ")])
 
             for i in range(batch.num_rows):
                 part = data[offsets[i]:offsets[i + 1]]
-                first, stop, values = covering_sample(mixed(hasher.windows(part, width // 2)), width)
-                values = values.view(np.int64)
-                hashes = mixed(hasher.windows(part, width))
-                crowds = {c["fingerprint"]: c["parts"] for c in batch.column("crowds")[i].as_py()}
-                for k in np.flatnonzero(np.isin(values, lists[i].values.to_numpy())):
-                    run = hashes[first[k]:stop[k]]
-                    pieces = [(0, run.tobytes(), b"")]
-                    if values[k] in crowds:
-                        share = run & np.uint64(crowds[values[k]] - 1)
-                        pieces = [(int(s), run[share == s].tobytes(), np.flatnonzero(share == s).astype(np.int32).tobytes())
-                                  for s in np.unique(share)]
-                    for share, named, at in pieces:
-                        rows.append(i)
-                        prints.append(values[k])
-                        parts.append(share)
-                        starts.append(first[k])
-                        names.append(named)
-                        places.append(at)
-                    held += NAME_BYTES * len(run)
+                prints = mixed(hasher.windows(part, print_width(width)))
+                first, stop, places = covering_sample(prints, width)
+                prints = prints[places].view(np.int64)
+                names = mixed(hasher.windows(part, width))
+                several, earlier = repeated_here(names)
+                for start, end in zip(*bounds(several), strict=True):
+                    rows.append((i, end - 1 + width, start, FINISHED, b""))
+                crowds = set(batch.column("crowds")[i].as_py())
+                for k in np.flatnonzero(np.isin(prints, batch.column("wanted")[i].values.to_numpy())):
+                    for start, end in zip(*bounds(~earlier[first[k]:stop[k]]), strict=True):
+                        start, end = first[k] + start, first[k] + end
+                        if prints[k] in crowds:
+                            rows.append((i, prints[k], start, NAMED, names[start:end].tobytes()))
+                        else:
+                            rows.append((i, prints[k], start, places[k] - start, part[start:end - 1 + width].tobytes()))
+                        held += len(rows[-1][-1])
                 if held > 1 << 23:
                     yield out()
-                    rows, prints, parts, starts, names, places, held = [], [], [], [], [], [], 0
+                    rows, held = [], 0
             if rows:
                 yield out()
 
-    def sort_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.empty((0, 6), np.int64)  # name, key_a, key_b, start, whether it is known to repeat, bucket
-        waiting, held = [], 0
-
-        def merged() -> tuple[np.ndarray, pa.RecordBatch]:
-            every = np.concatenate([seen, *waiting])
-            every = every[np.argsort(every[:, 0], kind="stable")]
-            new = np.concatenate([[True], every[1:, 0] != every[:-1, 0]])
-            group = np.cumsum(new) - 1
-            several = np.bincount(group)[group] > 1
-            spans = runs(every[several & (every[:, 4] == 0)], width)
-            kept = every[new]
-            kept[several[new], 4] = 1
-            return kept[kept[:, 5] == bucket[-1]], spans  # rows come in order, so all other buckets are finished
+    def sort_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            held = batch if held is None else pa.concat_batches([held, batch])
+            bucket = held.column("bucket").to_numpy()
+            cuts = [0, *(np.flatnonzero(bucket[1:] != bucket[:-1]) + 1)]
+            if len(cuts) > 1:
+                yield from spans_of(held.slice(0, cuts[-1]), cuts[:-1])
+                held = held.slice(cuts[-1])
+        if held is not None and held.num_rows:
+            yield from spans_of(held, [0])
+
+    def spans_of(rows: pa.RecordBatch, cuts: list[int]) -> Iterator[pa.RecordBatch]:
+        starts = rows.column("start").to_numpy()
+        around = Stretches(rows.column("bytes").to_pylist(), rows.column("sample").to_numpy(), width)
+        one, two, found = [np.empty(0, np.int64)], [np.empty(0, np.int64)], []
+        for a, b in zip(cuts, [*cuts[1:], rows.num_rows], strict=True):
+            if b - a > FEW:
+                found.append(around.ranked(np.arange(a, b)))
+            elif b - a > 1:
+                pairs = np.triu_indices(b - a, 1)
+                one.append(a + pairs[0])
+                two.append(a + pairs[1])
+        found += around.paired(np.concatenate(one), np.concatenate(two))
+        if found:
+            row, start, stop = (np.concatenate(x) for x in zip(*found, strict=True))
+            spans = np.unique(np.stack([row, starts[row] + start, starts[row] + stop]), axis=1)
+            yield pa.RecordBatch.from_arrays(
+                [rows.column("key_a").take(pa.array(spans[0])), rows.column("key_b").take(pa.array(spans[0])),
+                 pa.array(spans[1]), pa.array(spans[2])], ["key_a", "key_b", "start", "stop"])
 
+    def named_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            blob, offsets = text_bytes(batch.column("names"))
-            counts = np.diff(offsets) // NAME_BYTES
-            if not counts.sum():
-                continue
-            fingerprints = batch.column("fingerprint").to_numpy()
-            names = np.frombuffer(blob.tobytes(), np.int64) ^ np.repeat(fingerprints, counts)
-            bucket = np.repeat(fingerprints + batch.column("part").to_numpy(), counts)
-            within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-            scattered, offsets = text_bytes(batch.column("places"))
-            within[np.repeat(np.diff(offsets) > 0, counts)] = np.frombuffer(scattered.tobytes(), np.int32)
-            columns = [np.repeat(batch.column(c).to_numpy(), counts) for c in ("key_a", "key_b", "start")]
-            waiting.append(np.stack([names, columns[0], columns[1], columns[2] + within,
-                                     np.zeros(len(within), np.int64), bucket], axis=1))
-            held += len(within)
-            if held >= SORTED_AT_ONCE:
-                seen, spans = merged()
-                waiting, held = [], 0
-                yield spans
-        if held:
-            yield merged()[1]
-
-    texts = long_texts.dropDuplicates(["key_a", "key_b"])
-    windows = texts.join(wanted, ["key_a", "key_b"]).mapInArrow(name_windows, WINDOWS)
-    keys = ["fingerprint", "part"]
-    spans = windows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(sort_bucket, SPANS)
+            names, offsets = text_bytes(batch.column("bytes"))
+            counts = np.diff(offsets) // 8
+            owner = pa.array(np.repeat(np.arange(batch.num_rows), counts))
+            places = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.frombuffer(names.tobytes(), np.int64)), batch.column("key_a").take(owner),
+                 batch.column("key_b").take(owner), pa.array(batch.column("start").take(owner).to_numpy() + places)],
+                ["name", "key_a", "key_b", "start"])
+
+    # Of equal texts one is enough.
+    texts = long_texts.dropDuplicates(["key_a", "key_b"]).join(wanted, ["key_a", "key_b"])
+    around = written(texts.mapInArrow(stretches, STRETCHES), "stretches")
+    inside = around.where(F.col("sample") == FINISHED).select("key_a", "key_b", "start", F.col("bucket").alias("stop"))
+    sorted_out = (around.where("sample >= 0").repartition("bucket").sortWithinPartitions("bucket")
+                  .mapInArrow(sort_buckets, SPANS))
+    named = around.where(F.col("sample") == NAMED).mapInArrow(named_windows, "name long, key_a long, key_b long, start long")
+    crowded = named.join(named.groupBy("name").agg(F.count("*").alias("n")).where("n > 1"), "name").select(
+        "key_a", "key_b", "start", (F.col("start") + width).alias("stop"))
     copies = (docs.select(*text_keys(text), F.octet_length(text).alias("stop"))
               .where(F.col("stop") >= width).groupBy("key_a", "key_b")
               .agg(F.count("*").alias("n"), F.max("stop").cast("long").alias("stop")).where("n > 1")
               .select("key_a", "key_b", F.lit(0).cast("long").alias("start"), "stop"))
-    return written(spans.unionByName(copies), "spans")
-
-
-def runs(windows: np.ndarray, width: int) -> pa.RecordBatch:
-    """Rows of ``SPANS`` for the bytes under ``windows``, neighbouring windows joined."""
-    order = np.lexsort((windows[:, 3], windows[:, 2], windows[:, 1]))
-    a, b, start = (windows[order, k] for k in (1, 2, 3))
-    head = np.ones(len(start), bool)
-    head[1:] = (a[1:] != a[:-1]) | (b[1:] != b[:-1]) | (start[1:] > start[:-1] + 1)
-    heads = np.flatnonzero(head)
-    last = np.concatenate([heads[1:], [len(start)]])[:len(heads)] - 1
-    return pa.RecordBatch.from_arrays(
-        [pa.array(x) for x in (a[heads], b[heads], start[heads], start[last] + width)],
-        ["key_a", "key_b", "start", "stop"])
+    return written(inside.unionByName(sorted_out).unionByName(crowded).unionByName(copies), "spans")
 
 
 def text_keys(text: str) -> list:
