@@ -26,11 +26,11 @@ from tillroll.llm.components import smallest_reachable
 from tillroll.llm.neardup import confirmed, shingle_sets
 from tillroll.llm.storage import written
 
-GROUPS = 64
+GROUPS = 256
 CELL_BITS, PART_BITS = 20, 10  # the cells of n-gram counts, summed in parts of 2**10
 FAN = 16  # children of a node
 BLOCK = 1024  # documents of a bucket that a task puts into a tree, or looks up in one
-AT_ONCE = 64  # documents looked up together
+AT_ONCE = 16  # documents looked up together
 
 
 def document_sets(column: pa.Array, words: int) -> Iterator[tuple[int, list[np.ndarray]]]:
