@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import random
+import struct
 import uuid
 from decimal import Decimal
 
@@ -98,6 +100,23 @@ def _write_text(folder, name, text):
         fh.write(text)
 
 
+def test_csv_round_trip_of_numbers_and_line_breaks(spark, scratch):
+    rng = random.Random(5)
+    doubles = [1.2345678901234567e-12, 1e21, -1.5e-7, 2.0, 123456789.125, 1.7976931348623157e308, 5e-324, 1e7, 12345678.9, None]
+    doubles += [struct.unpack("d", rng.randbytes(8))[0] for _ in range(200)]
+    doubles = [d for d in doubles if d is None or d == d]
+    texts = ["two\nlines", "a\r\nb", "\n", ' "x"\n,', "", None, "plain", "\r"]
+    rows = [(d, texts[k % len(texts)]) for k, d in enumerate(doubles)]
+    df = spark.createDataFrame(rows, "n double, t string").repartition(3)
+    path = os.path.join(scratch, f"csv-{uuid.uuid4().hex}")
+    csv.write_csv(df, path)
+    assert sorted(map(tuple, csv.read_result_csv(spark, path, df.schema).collect()), key=str) == sorted(rows, key=str)
+    assert not spark.read.text(path).where(r"value rlike '^-?[0-9.]+E'").count()
+    csv.write_csv(df.select("n"), path + "-one")
+    one = csv.read_result_csv(spark, path + "-one", df.select("n").schema).collect()
+    assert sorted((r[0] for r in one), key=str) == sorted(doubles, key=str)
+
+
 def test_order_csv_binds_by_position(spark, scratch):
     path = os.path.join(scratch, f"ocsv-{uuid.uuid4().hex}")
     header = ",".join(f"col {i}" for i in range(13))

@@ -64,15 +64,33 @@ def test_yoy_stream_matches_batch(spark, scratch):
     assert (None, 0, 0, 0) in got
 
 
+def test_yoy_table_stays_right_when_a_batch_is_replayed(spark, scratch):
+    table, prods = f"yoy_live_{uuid.uuid4().hex[:8]}", spark.createDataFrame(
+        PRODUCTS, "product_id string, sku_name string, original_price string, discounted_price string, category string")
+
+    def start(lines, ckpt, base):
+        return streams.keep_yoy_table(lines, prods, table, os.path.join(base, "log"), ckpt, 2021, 2022)
+
+    base = _run(spark, scratch, start)
+    commits = os.path.join(base, "ckpt", "commits")
+    last = max((n for n in os.listdir(commits) if n.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):  # the last batch was written but not committed
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    start(streams.order_stream(spark, os.path.join(base, "arriving"), 1), os.path.join(base, "ckpt"), base).awaitTermination()
+    want = products.yoy(products.attach_names(products.sku_year_units(_batch(spark), [2021, 2022]), prods), 2021, 2022)
+    assert same_rows([tuple(r) for r in spark.table(table).collect()], [tuple(r) for r in want.collect()])
+
+
 def test_stream_load_lands_every_line_once(spark, scratch):
     holder = {}
 
     def start(lines, ckpt, base):
-        holder["path"] = os.path.join(base, "table")
-        return streams.load_orders(lines, holder["path"], ckpt)
+        holder.setdefault("table", f"lines_live_{uuid.uuid4().hex[:8]}")
+        return streams.load_orders(lines, holder["table"], ckpt)
 
     _run(spark, scratch, start)
-    got = [tuple(r) for r in spark.read.parquet(holder["path"]).collect()]
+    got = [tuple(r) for r in spark.table(holder["table"]).collect()]
     want = [tuple(r) for r in conform_orders(_batch(spark)).collect()]
     assert same_rows(got, want)
 

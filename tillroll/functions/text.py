@@ -45,6 +45,19 @@ def sql_value_text(token: Column) -> Column:
             .otherwise(token))
 
 
+def plain_number(c: Column) -> Column:
+    """A double's shortest exact text in plain digits: ``1.5E-7`` as ``0.00000015``, ``2.0`` as ``2``."""
+    text = F.regexp_replace(c.cast("string"), r"\.0(?=$|E)", "")
+    sign, whole, fraction, power = (F.regexp_extract(text, r"^(-?)([0-9]+)\.?([0-9]*)E(-?[0-9]+)$", k) for k in range(1, 5))
+    digits, places = F.concat(whole, fraction), F.try_to_number(power, F.lit("S999")).cast("int")
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -places - 1), digits)
+    padded = F.concat(digits, F.repeat(F.lit("0"), places - F.length(fraction)))
+    point = F.length(padded) > places + 1
+    large = F.when(point, F.concat(F.substring(padded, F.lit(1), places + 1), F.lit("."), F.substring(
+        padded, places + 2, F.length(padded)))).otherwise(padded)
+    return F.when(text.rlike("E-?[0-9]"), F.concat(sign, F.when(places < 0, small).otherwise(large))).otherwise(text)
+
+
 def csv_field(c: Column, data_type: T.DataType) -> Column:
     """One CSV field for a value, never null (null becomes an empty field)."""
     if isinstance(data_type, T.StringType):
@@ -53,10 +66,7 @@ def csv_field(c: Column, data_type: T.DataType) -> Column:
                       F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"'))) \
             .otherwise(c)
     elif isinstance(data_type, (T.DoubleType, T.FloatType)):
-        # Plain digits, never exponent form: go through a wide decimal and
-        # drop trailing zeros of the fraction.
-        plain = c.cast(T.DecimalType(38, 18)).cast("string")
-        text = F.regexp_replace(F.regexp_replace(plain, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
+        text = plain_number(c)
     elif isinstance(data_type, (T.DateType,)):
         text = F.date_format(c, "yyyy-MM-dd")
     elif isinstance(data_type, (T.TimestampType, T.TimestampNTZType)):

@@ -17,11 +17,13 @@ committed micro-batch ended: no line is lost or counted twice.
   so the fixed product table never enters the stream and a hot product is
   one state row.
 * Continuous load: the file sink, whose own commit log makes every batch
-  land exactly once in the typed order table's folder.
+  land exactly once in the typed order table.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -31,7 +33,7 @@ from tillroll.operators import products as pr_ops
 from tillroll.operators.orders import DAY, keep_period, money, with_day
 from tillroll.schemas import RAW_ORDER_SCHEMA
 from tillroll.sources.conform import conform_orders
-from tillroll.sources.tables import overwrite_table
+from tillroll.sources.tables import overwrite_table, qualified
 
 
 def order_stream(spark: SparkSession, source_dir: str,
@@ -96,14 +98,17 @@ SNAPSHOT_EVERY = 50
 
 def keep_change_log(aggregate: DataFrame, log_dir: str, checkpoint: str,
                     available_now: bool = True, key: str = "sku_id",
-                    snapshot_every: int = SNAPSHOT_EVERY) -> StreamingQuery:
+                    snapshot_every: int = SNAPSHOT_EVERY,
+                    publish: Callable[[DataFrame], object] | None = None) -> StreamingQuery:
     """Run a streaming aggregate in update mode, logging each batch's changed rows.
 
     Rows land in ``<log_dir>/changes/batch_id=<id>``; a replayed batch
     overwrites its own folder, so the log holds every committed batch
     exactly once. Every ``snapshot_every`` batches the current value of
     every key is also written to ``<log_dir>/snapshots/upto=<id>``, so
-    readers never scan more than that many change folders.
+    readers never scan more than that many change folders. ``publish`` gets
+    the current value of every key after each batch, for instance to replace a
+    table; a replayed batch publishes the same values again.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{log_dir}/changes/batch_id={batch_id}")
@@ -111,6 +116,8 @@ def keep_change_log(aggregate: DataFrame, log_dir: str, checkpoint: str,
             spark = batch.sparkSession
             current = latest_rows(spark, log_dir, key, upto=batch_id)
             current.write.mode("overwrite").parquet(f"{log_dir}/snapshots/upto={batch_id}")
+        if publish:
+            publish(latest_rows(batch.sparkSession, log_dir, key, upto=batch_id))
 
     writer = aggregate.writeStream.outputMode("update").foreachBatch(write)
     return _start(writer, checkpoint, available_now)
@@ -169,14 +176,24 @@ def yoy_from_sku_state(sku_state: DataFrame, products: DataFrame,
     return pr_ops.yoy(pr_ops.attach_names(per_year, products), base, current)
 
 
-def load_orders(lines: DataFrame, table_path: str, checkpoint: str,
+def keep_yoy_table(lines: DataFrame, products: DataFrame, table: str, log_dir: str, checkpoint: str,
+                   base: int, current: int, available_now: bool = True) -> StreamingQuery:
+    """Keep the catalog table ``table`` at the units per product name of two years and their change."""
+    def publish(state: DataFrame) -> None:
+        overwrite_table(yoy_from_sku_state(state, products, base, current), table, swap=True)
+
+    return keep_change_log(sku_units_stream(lines, base, current), log_dir, checkpoint, available_now, publish=publish)
+
+
+def load_orders(lines: DataFrame, table: str, checkpoint: str,
                 available_now: bool = True) -> StreamingQuery:
-    """Append every arriving line, conformed to the typed order schema, to ``table_path``.
+    """Append every arriving line, conformed to the typed order schema, to the catalog table ``table``.
 
-    The file sink commits each batch in its own log under the folder, so a
-    restart neither loses nor repeats a batch; readers of the folder see
-    committed files only.
+    The table is created by the first run. The file sink commits each batch in
+    a log of its own beside the table's files, so a restart neither loses nor
+    repeats a batch; readers of the table see committed files only.
     """
-    writer = (conform_orders(lines).writeStream.format("parquet")
-              .outputMode("append").option("path", table_path))
-    return _start(writer, checkpoint, available_now)
+    writer = (conform_orders(lines).writeStream.format("parquet").outputMode("append")
+              .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.toTable(qualified(lines.sparkSession, table))
