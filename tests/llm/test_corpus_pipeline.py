@@ -35,3 +35,15 @@ def test_a_shared_passage_of_51_short_words_goes(spark):
     docs = spark.createDataFrame([(i, t, len(t)) for i, t in enumerate(texts)], DOCS)
     kept = {r["doc_id"]: r["text"] for r in corpus_pipeline.without_repeated_passages(spark, docs, "").collect()}
     assert kept == {0: f"{pages[0]}\n\n{pages[1]}", 1: f"{pages[2]}\t\t{pages[3]}", 2: pages[4], 3: pages[5]}
+
+
+def test_a_leaking_document_without_an_id_goes(spark, scratch):
+    # Made-up question and documents.
+    item = "Which of the seven lighthouses on the northern coast was built first and by whom? The one at Marrow Point, by Ada Quill."
+    folder = f"{scratch}/leaks"
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    clean = "The baker opened early and sold bread, rolls and small cakes to people on their way to the harbour market. " * 3
+    docs = spark.createDataFrame([(None, clean + item), (None, clean), (4, item + " " + clean), (5, clean)], "doc_id long, text string")
+    kept = corpus_pipeline.without_benchmark_leaks(spark, docs, folder)
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == [(5, clean), (None, clean)]
