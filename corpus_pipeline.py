@@ -49,9 +49,10 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str)
 
 
 def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in which no benchmark item was found."""
-    leaks = decontamination.benchmark_passages(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Documents in which no benchmark item was found; rows have numbers of their own, as ids may be missing."""
+    rows = written(docs.withColumn("row", F.monotonically_increasing_id()), "rows")
+    leaks = decontamination.benchmark_passages(rows, spark.read.parquet(f"{folder}/benchmark.parquet"), "row")
+    return rows.join(leaks.select("row").distinct(), "row", "left_anti").select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
