@@ -139,6 +139,31 @@ def test_packing_finds_the_fewest_sequences(lengths, fewest):
     assert len(filled) == fewest and all(v <= 10 for v in filled.values()) and sum(filled.values()) == sum(lengths)
 
 
+def fewest_by_brute_force(lengths, capacity):
+    """The fewest sequences for every subset of the pieces, and the least the last of them then holds."""
+    best = [(0, capacity)]
+    for subset in range(1, 1 << len(lengths)):
+        ways = []
+        for i, length in enumerate(lengths):
+            if subset >> i & 1:
+                number, held = best[subset ^ 1 << i]
+                ways.append((number, held + length) if held + length <= capacity else (number + 1, length))
+        best.append(min(ways))
+    return best[-1][0]
+
+
+def test_packing_equals_brute_force_on_small_cases():
+    rng = random.Random(5)
+    cases = [([2, 2, 2, 3, 3, 3, 3, 4], 11)]
+    for _ in range(300):
+        capacity = rng.randint(5, 24)
+        cases.append(([rng.randint(1, rng.choice([capacity, capacity // 2])) for _ in range(rng.randint(1, 9))], capacity))
+    for lengths, capacity in cases:
+        runs = packing.plan_sequences(dict(collections.Counter(lengths)), capacity)
+        sequences = {sequence + k // per for _, first, last, per, sequence, _ in runs for k in range(last - first + 1)}
+        assert len(sequences) == fewest_by_brute_force(lengths, capacity), (lengths, capacity)
+
+
 def test_shards_are_contiguous_and_balanced(spark):
     sizes = [(None if i == 3 else i, random.Random(i).randint(1, 50)) for i in range(400)] + [(7, 9)] * 5
     rows = shards.byte_balanced_shards(spark.createDataFrame(sizes, "id long, size long"), "size", "id", 8).collect()

@@ -10,6 +10,7 @@ number among the pieces of that length.
 from __future__ import annotations
 
 import base64
+import bisect
 import os
 from array import array
 from collections.abc import Iterator
@@ -154,11 +155,12 @@ def plan_sequences(counts: dict[int, int], capacity: int, nodes: int = 8_000) ->
     """Bin completion over the number of pieces of each length; returns rows of ``RUNS``.
 
     Each step takes the longest length left and one filling for the rest of
-    its sequence, and repeats that sequence as often as the counts allow.
-    Fillings that another one dominates are left out, and so are branches
-    whose waste exceeds what the best solution so far allows. The first
-    descent always takes the best fit and is the first such solution. The
-    search ends when the lower bound is met or after ``nodes`` steps.
+    its sequence, and repeats that sequence as often as the counts allow;
+    going back, it also tries to use it only once. Fillings that another one
+    dominates are left out, and so are steps whose waste exceeds what the
+    best solution so far allows. The first descent always takes the best fit
+    and is the first such solution. The search ends when the lower bound is
+    met, when no step is left or after ``nodes`` steps.
     """
     left = np.zeros(capacity + 1, np.int64)
     for length, n in counts.items():
@@ -170,46 +172,39 @@ def plan_sequences(counts: dict[int, int], capacity: int, nodes: int = 8_000) ->
 
     while True:
         longest = int(np.flatnonzero(left)[-1]) if left.any() else 0
-        if not longest:
+        if longest:
+            branches.append(completions(left, longest, capacity))
+        else:
             if best is None or used < best:
                 best, best_steps = used, list(steps)
             if best <= bound:
                 break
-            options = iter(())
-        else:
-            allowed = None if best is None else (best - 1) * capacity - total - wasted
-            left[longest] -= 1
-            options = iter(fillings(left, capacity - longest, allowed))
-            left[longest] += 1
-        branches.append((longest, options))
-        while branches:
-            longest, options = branches[-1]
-            filling = next(options, None) if nodes > 0 or best is None else None
-            if filling is not None:
-                break
-            branches.pop()
-            if steps:
-                parts, times = steps.pop()
-                for length, n in parts:
-                    left[length] += n * times
-                wasted -= times * (capacity - sum(length * n for length, n in parts))
-                used -= times
-        if not branches:
+            branches.append(iter(()))
+        step = None
+        while branches and step is None:
+            if nodes > 0 or best is None:
+                step = next((s for s in branches[-1] if best is None
+                             or wasted + s[2] * s[1] + total <= (best - 1) * capacity), None)
+            if step is None:
+                branches.pop()
+                if steps:
+                    parts, times, waste = steps.pop()
+                    for length, n in parts:
+                        left[length] += n * times
+                    wasted -= times * waste
+                    used -= times
+        if step is None:
             break
         nodes -= 1
-        need = {longest: 1}
-        for length, n in filling:
-            need[length] = need.get(length, 0) + n
-        parts = sorted(need.items(), reverse=True)
-        times = min(int(left[length]) // n for length, n in parts)
+        parts, times, waste = step
         for length, n in parts:
             left[length] -= n * times
-        wasted += times * (capacity - sum(length * n for length, n in parts))
+        wasted += times * waste
         used += times
-        steps.append((parts, times))
+        steps.append(step)
 
     rows, placed, sequence = [], dict.fromkeys(counts, 0), 0
-    for parts, times in best_steps:
+    for parts, times, _ in best_steps:
         offset = 0
         for length, n in parts:
             rows.append((length, placed[length], placed[length] + n * times - 1, n, sequence, offset))
@@ -219,6 +214,28 @@ def plan_sequences(counts: dict[int, int], capacity: int, nodes: int = 8_000) ->
     return rows
 
 
+def completions(left: np.ndarray, longest: int, capacity: int) -> Iterator[tuple]:
+    """Steps that fill a sequence around a piece of length ``longest``: (parts, times, unused room).
+
+    Every filling comes as often as the counts allow, then once.
+    """
+    # The search changes the counts before it comes back for more.
+    counts = left[:longest + 1].copy()
+    around = np.minimum(counts, capacity)
+    around[longest] = min(int(counts[longest]) - 1, capacity)
+    once = []
+    for room, filling in fillings(around, capacity - longest):
+        need = {longest: 1}
+        for length, n in filling:
+            need[length] = need.get(length, 0) + n
+        parts = sorted(need.items(), reverse=True)
+        times = min(int(counts[length]) // n for length, n in parts)
+        if times > 1:
+            once.append((parts, 1, room))
+        yield parts, times, room
+    yield from once
+
+
 def fewest_sequences(left: np.ndarray, capacity: int) -> int:
     """A lower bound: pieces over half a sequence never share one, and small ones fill what those leave."""
     lengths = np.arange(capacity + 1)
@@ -234,41 +251,60 @@ def fewest_sequences(left: np.ndarray, capacity: int) -> int:
     return best
 
 
-def fillings(left: np.ndarray, gap: int, allowed: int | None, most: int = 6, tries: int = 300) -> list[list[tuple]]:
-    """Ways to fill ``gap`` from the lengths left, least waste first, without dominated ones.
+def fillings(left: np.ndarray, gap: int, tries: int = 300) -> Iterator[tuple[int, tuple]]:
+    """Ways to fill ``gap`` from the lengths left: (unused room, ((length, number), ...)).
 
-    A filling is a list of (length, number). It is dominated if its unused
-    room would let one of its pieces give way to a longer one that is left.
+    The first is the best fit of up to 40 that take each length as often as
+    it fits or not at all. All others are only looked for when asked for:
+    least waste first, without dominated ones. A filling is dominated if its
+    unused room would let one of its pieces give way to a longer one that is
+    left. ``tries`` bounds the choices looked at, so with very many lengths
+    some fillings are never seen.
     """
-    sizes = np.flatnonzero(left[:gap + 1])
-    if not len(sizes):
-        return [[]] if allowed is None or gap <= allowed else []
-    found, stack = [], [(gap, len(sizes) - 1, ())]
-    while stack and tries > 0:
-        room, at, taken = stack.pop()
+    seen = []
+    for room, taken in full_fillings(left, gap, tries, partly=False):
+        seen.append((room, len(taken), taken))
+        if room == 0 and len(taken) <= 2 or len(seen) >= 40:
+            break
+    room, _, first = min(seen)
+    yield room, first
+    if room == 0 and sum(n for _, n in first) <= 1:
+        return  # one piece that fills the gap is as good as anything that fits in its place
+    seen.extend((room, len(taken), taken) for room, taken in full_fillings(left, gap, tries, partly=True))
+    for room, _, taken in sorted(set(seen)):
+        spare = left.copy()
+        for size, number in taken:
+            spare[size] -= number
+        if taken != first and not any(spare[size + 1:size + room + 1].any() for size, _ in taken):
+            yield room, taken
+
+
+def full_fillings(left: np.ndarray, gap: int, tries: int, partly: bool) -> Iterator[tuple[int, tuple]]:
+    """Fillings that leave no room for another piece, long pieces first; always at least one.
+
+    With ``partly``, a length may also be taken less often than it fits.
+    """
+    present = np.flatnonzero(left[:gap + 1])
+    sizes, numbers = present.tolist(), left[present].tolist()
+    shorter = [0, *np.cumsum(present * left[present]).tolist()]
+    # A choice: room, index of the next size, pieces taken, and the shortest size of which some were left out.
+    stack = [(gap, len(sizes) - 1, (), gap + 1)]
+    found = False
+    while stack and (tries > 0 or not found):
+        room, at, taken, spared = stack.pop()
         tries -= 1
-        at = min(at, int(np.searchsorted(sizes, room, side="right")) - 1)
+        at = min(at, bisect.bisect_right(sizes, room) - 1)
+        if room - shorter[at + 1] >= spared:
+            continue
         if at < 0:
-            if allowed is None or room <= allowed:
-                found.append((room, len(taken), taken))
-                if room == 0 and len(taken) <= 2 or len(found) >= 40:
-                    break
+            found = True
+            yield room, taken
             continue
-        size = int(sizes[at])
-        number = min(int(left[size]), room // size)
-        if at:
-            stack.append((room, at - 1, taken))
-        stack.append((room - number * size, at - 1, (*taken, (size, number))))
-    chosen = []
-    for room, _, taken in sorted(found):
-        dominated = room > 0 and any(
-            left[size + 1:size + room + 1].any() and not any(size < other <= size + room for other, _ in taken)
-            for size, _ in taken) or not taken
-        if not dominated:
-            chosen.append(list(taken))
-        if len(chosen) >= most:
-            break
-    return chosen or [list(found_one[2]) for found_one in sorted(found)[:1]]
+        size, most = sizes[at], min(numbers[at], room // sizes[at])
+        # Of the shortest size, fewer than possible would leave room for another.
+        for number in [most] if at == 0 else range(most + 1) if partly else (0, most):
+            stack.append((room - number * size, at - 1, (*taken, (size, number)) if number else taken,
+                          size if number < most else spared))
 
 
 def default_ranks_file() -> str:
