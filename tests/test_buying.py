@@ -10,7 +10,7 @@ import random
 import pytest
 
 from builders import ORDER_DDL, order_row
-from tillroll.operators import baskets, customers
+from tillroll.operators import baskets, customers, prices
 
 
 def line(order, customer, sku, day="2022-01-05", spent=1.0):
@@ -63,3 +63,21 @@ def test_ranks_do_not_depend_on_the_ranges(spark, ranges):
     got = {r[0]: r[1] for r in customers.customers_below(df, "v", ranges).collect()}
     held = [r[0] for r in df.collect()]
     assert got == {v: sum(w < v for w in held) for v in held}
+
+
+def test_price_periods_follow_the_most_frequent_price_of_each_day(spark):
+    def sold(sku, day, price, units):
+        row = list(order_row(sku, day, units, 1.0))
+        row[4] = price
+        return tuple(row)
+
+    lines = [sold("A", "2022-01-01", 2.0, 1), sold("A", "2022-01-05", 2.00001, 2),  # equal to four places
+             sold("A", "2022-01-06", 3.0, 1), sold("A", "2022-01-06", 3.0, 1), sold("A", "2022-01-06", 1.0, 5),
+             sold("A", "2022-01-07", 2.0, None), sold("A", "2022-01-07", 9.0, None),  # a tie goes to the lower price
+             sold("B", "2022-01-01", 0.0, 1), sold("B", "2022-01-02", 4.0, 1),
+             sold("B", "2022-01-03", None, 1), sold(None, "2022-01-03", 1.0, 1), sold("B", "2022-1-3", 1.0, 1)]
+    got = sorted(tuple(r) for r in prices.price_history(spark.createDataFrame(lines, ORDER_DDL)).collect())
+    day = [None, *(dt.date(2022, 1, n) for n in range(1, 8))]
+    assert got == [("A", day[1], day[5], 2, 2.0, 3, None), ("A", day[6], day[6], 1, 3.0, 7, 0.5),
+                   ("A", day[7], day[7], 1, 2.0, 0, pytest.approx(-1 / 3)), ("B", day[1], day[1], 1, 0.0, 1, None),
+                   ("B", day[2], day[2], 1, 4.0, 1, None)]

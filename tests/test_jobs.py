@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import collections
+import datetime as dt
 from decimal import Decimal
 
 import pytest
 
 from builders import ORDER_DDL, order_row, product_row
 from tillroll.functions.dates import Period
-from tillroll.operators import intake, planning, revenue
+from tillroll.operators import causes, intake, planning, revenue
 from tillroll.plans import jobs
 from tillroll.schemas import ORDER_SCHEMA
 from tillroll.sources.csv import read_result_csv
@@ -114,3 +115,34 @@ def test_campaign_verdict_follows_all_lines(spark, make_tables, scratch):
                           order_row("a", "2021-10-02", 1, 30.0), order_row("a", "2021-10-04", 1, 20.0)])
     report = jobs.run_campaign_lift(spark, folder, scratch, table="lift_test")
     assert report.outputs["verdict"].first()["weekends_gained"] is True
+
+
+def test_sale_days_stand_out_from_their_own_weekday(spark, make_tables):
+    def orders(day, number, revenue=10.0):
+        return [order_row("P1", day, 1, revenue, f"{day}-{n}") for n in range(number)]
+
+    # Saturdays: 2, 2, 10, 3 orders; Mondays: 2, 4 (exactly twice) and one far away without neighbours.
+    lines = (orders("2021-10-02", 2) + orders("2021-10-09", 2) * 3 + orders("2021-10-16", 10, 100.0) + orders("2021-10-23", 3)
+             + orders("2021-10-04", 2, 20.0) + orders("2021-10-11 09:00:00", 4, None) + orders("2022-06-06", 50)
+             + [order_row("P1", "2021-10-18", 1, 5.0, None), order_row("P1", "2021-10-99", 1, 5.0)])
+    report = jobs.run_sale_days(spark, make_tables(lines, [product_row("P1", "Mug")]), table="sale_days_test")
+    assert sorted(rows(report.result)) == [(dt.date(2021, 10, 11), 4, 2.0, 2.0, None), (dt.date(2021, 10, 16), 10, 2.0, 5.0, 1000.0)]
+    # Weekend days make 20, 60, 1000 and 30; weekdays 40 and 5.
+    assert {r[0]: r[1:4] for r in rows(report.outputs["verdict"])} == {
+        "included": (Decimal("22.50"), Decimal("277.50"), True), "left out": (Decimal("22.50"), Decimal("36.67"), True)}
+
+
+def test_a_decline_is_split_by_what_became_of_the_buyers(spark, make_tables):
+    def line(customer, sku, day, units):
+        return ("O1", customer, *order_row(sku, day, units, 1.0)[2:])
+
+    lines = [line("left", "P1", "2021-05-01", 9), line("switched", "P1", "2021-05-01", 4), line("switched", None, "2022-05-01", 1),
+             line("kept", "P1", "2021-05-01", 5), line("kept", "P2", "2022-05-01", 7), line("new", "P1", "2022-05-01", 3),
+             line("new", "P1", "2022-05-02", None), line(None, "P1", "2021-05-01", 2), line(None, "P1", "2022-05-01", 1),
+             line("left", "P1", "2023-05-01", 50), line("left", "P3", "2021-05-01", 8), line("left", "PX", "2021-05-01", 8)]
+    products = [product_row("P1", "Mug"), product_row("P2", "Mug"), product_row("P3", None)]
+    report = jobs.run_decline_causes(spark, make_tables(lines, products), table="causes_test")
+    assert rows(report.result) == [("Mug", -9, -9, -4, 2, 3, -1)]
+    assert rows(report.outputs["insight"]) == [("Mug", -9, "left_shop", -9, (
+        "Most of the decrease of 'Mug' (-9 units) comes from customers who left the shop (-9)."))]
+    assert rows(causes.main_cause(report.result.where("false")))[0][-1] == "No product declined."

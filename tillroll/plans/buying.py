@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import baskets, customers
+from tillroll.operators import baskets, customers, prices
 from tillroll.plans.oracle_sql import day_of, money
 from tillroll.sources.tables import orders_table
 
@@ -23,6 +23,11 @@ def customer_value_scores(spark: SparkSession, folder: str) -> DataFrame:
     return customers.value_scores(orders_table(spark, folder))
 
 
+def price_history(spark: SparkSession, folder: str) -> DataFrame:
+    """When each product sold at which price, with the units of each period and the change in price."""
+    return prices.price_history(orders_table(spark, folder))
+
+
 # ------------------------------------------ the same results stated in DuckDB SQL
 
 PRODUCTS_BOUGHT_TOGETHER_SQL = """
@@ -53,3 +58,23 @@ SELECT customer_id, last_order, orders, CAST(spent AS DOUBLE) AS spent, {_score(
        {_score("orders")} AS frequency_score, {_score("spent")} AS money_score
 FROM totals
 """
+
+PRICE_HISTORY_SQL = f"""
+WITH lines AS (
+  SELECT sku_id, {day_of()} AS day, {money("price")} AS price, qty_ordered AS q FROM order_detail
+  WHERE sku_id IS NOT NULL AND price IS NOT NULL
+), prices AS (
+  SELECT sku_id, day, price, ROW_NUMBER() OVER (PARTITION BY sku_id, day ORDER BY COUNT(*) DESC, price) AS place,
+         SUM(SUM(q)) OVER (PARTITION BY sku_id, day) AS units
+  FROM lines WHERE day IS NOT NULL GROUP BY sku_id, day, price
+), numbered AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY sku_id ORDER BY day)
+            - ROW_NUMBER() OVER (PARTITION BY sku_id, price ORDER BY day) AS run
+  FROM prices WHERE place = 1
+), periods AS (
+  SELECT sku_id, MIN(day) AS first_day, MAX(day) AS last_day, COUNT(*) AS days, price::DOUBLE AS price,
+         COALESCE(SUM(units), 0)::BIGINT AS units
+  FROM numbered GROUP BY sku_id, price, run
+)
+SELECT *, price / nullif(LAG(price) OVER (PARTITION BY sku_id ORDER BY first_day), 0) - 1 AS price_change FROM periods
+"""
