@@ -146,3 +146,17 @@ def test_a_decline_is_split_by_what_became_of_the_buyers(spark, make_tables):
     assert rows(report.outputs["insight"]) == [("Mug", -9, "left_shop", -9, (
         "Most of the decrease of 'Mug' (-9 units) comes from customers who left the shop (-9)."))]
     assert rows(causes.main_cause(report.result.where("false")))[0][-1] == "No product declined."
+
+
+def test_dashboard_totals_count_orders_and_buyers_once_at_every_level(spark, make_tables):
+    lines = [order_row("P1", "2021-10-02", 2, 10.0, "O1"), order_row("P2", "2021-10-02", 1, 5.0, "O1"),
+             order_row("PX", "2021-11-02", None, None, "O2"), order_row("P1", "2021-1-2", 9, 9.0, "O3")]
+    products = [product_row("P1", "Mug", category="Home"), product_row("P2", "Pen", category="Office")]
+    report = jobs.run_dashboard_totals(spark, make_tables(lines, products), table="dashboard_test")
+    got = {tuple(r[:5]): tuple(r[5:]) for r in report.result.collect()}
+    assert got["all", True, None, True, None] == got["2021", True, None, False, "PM01"] == (2, 1, 3, 15.0)
+    assert got["2021-10", True, None, True, None] == (1, 1, 3, 15.0)
+    assert got["all", False, "Office", True, None] == (1, 1, 1, 5.0)
+    assert got["2021", False, None, True, None] == (1, 1, None, None)
+    # Two categories and their total in October, one and its total in November, three and theirs above; each twice.
+    assert len(got) == 2 * (3 + 2 + 4 + 4)
