@@ -58,3 +58,13 @@ def test_views_never_shadow_loaded_tables(spark, sf0001):
     assert loaded.schema == ORDER_SCHEMA and first > 0
     spark.catalog.dropTempView("order_detail")
     assert ingest.load_order_lines(spark, sf0001).count() == first
+
+
+def test_sql_over_tables_leaves_the_callers_views_alone(spark):
+    spark.range(3).createOrReplaceTempView("held_view")
+    views = {"held_view": spark.range(5), "new_view": spark.range(1)}
+    for _ in range(2):
+        result = tables.run_sql(spark, "SELECT a.id FROM held_view a CROSS JOIN new_view", views)
+        assert result.count() == 5 and spark.table("held_view").count() == 3
+    assert not spark.catalog.tableExists("new_view")
+    spark.catalog.dropTempView("held_view")

@@ -106,8 +106,10 @@ def run_sql(spark: SparkSession, text: str, tables: dict[str, DataFrame]) -> Dat
 
     The statement is analysed while the views exist; they are dropped
     afterwards, so they never shadow catalog tables of the same names.
-    Views of those names that existed before are replaced.
+    Temporary views that the caller had under those names come back.
     """
+    held = {view: spark.table(view) for view in tables
+            if spark.catalog.tableExists(view) and spark.catalog.getTable(view).isTemporary}
     for view, df in tables.items():
         df.createOrReplaceTempView(view)
     try:
@@ -115,6 +117,8 @@ def run_sql(spark: SparkSession, text: str, tables: dict[str, DataFrame]) -> Dat
     finally:
         for view in tables:
             spark.catalog.dropTempView(view)
+        for view, df in held.items():
+            df.createOrReplaceTempView(view)
     return result
 
 
