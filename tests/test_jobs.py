@@ -10,7 +10,7 @@ import pytest
 
 from builders import ORDER_DDL, order_row, product_row
 from tillroll.functions.dates import Period
-from tillroll.operators import causes, intake, planning, revenue
+from tillroll.operators import causes, dashboard, intake, planning, revenue
 from tillroll.plans import jobs
 from tillroll.schemas import ORDER_SCHEMA
 from tillroll.sources.csv import read_result_csv
@@ -160,3 +160,27 @@ def test_dashboard_totals_count_orders_and_buyers_once_at_every_level(spark, mak
     assert got["2021", False, None, True, None] == (1, 1, None, None)
     # Two categories and their total in October, one and its total in November, three and theirs above; each twice.
     assert len(got) == 2 * (3 + 2 + 4 + 4)
+
+
+def test_dashboard_totals_shuffle_no_line_once_per_level(spark):
+    lines = [(f"O{i % 40}", f"C{i % 9}" if i % 11 else None, f"202{i % 2}-0{1 + i % 7}-03", f"P{i % 6}", i, float(i), None if i % 5 == 0 else f"PM{i % 3}")
+             for i in range(300)]
+    orders = spark.createDataFrame(lines, "order_id string, customer_id string, order_date string, sku_id string, "
+                                          "qty_ordered bigint, before_discount double, payment_id string")
+    kinds = {"P0": "Home", "P1": "Home", "P2": "", "P3": None, "P4": "Office"}
+    products = spark.createDataFrame(list(kinds.items()), "product_id string, category string")
+    result = dashboard.dashboard_totals(orders, products)
+    want = collections.defaultdict(lambda: [set(), set(), 0, 0.0])
+    for order, buyer, day, sku, units, revenue, payment in lines:
+        for period in (day[:7], day[:4], "all"):
+            for category in ((False, kinds.get(sku)), (True, None)):
+                for method in ((False, payment), (True, None)):
+                    level = want[(period, *category, *method)]
+                    level[0].add(order)
+                    level[1].update({buyer} - {None})
+                    level[2] += units
+                    level[3] += revenue
+    assert {tuple(r[:5]): tuple(r[5:]) for r in result.collect()} == {
+        k: (len(o), len(b), u, r) for k, (o, b, u, r) in want.items()}
+    # Counting distinct values in Spark's own way multiplies the rows of every level before they are shuffled.
+    assert "Expand" not in result._jdf.queryExecution().executedPlan().toString()
