@@ -46,6 +46,15 @@ def test_every_line_is_clean_or_in_quarantine(spark, make_tables, messy, monkeyp
         assert collections.Counter(messy) - kept == collections.Counter({messy[0]: 1, messy[3]: 1})
 
 
+def test_lines_are_spread_before_copies_are_counted(spark):
+    """However large a part of the file is, no task counts all of its lines."""
+    lines = spark.createDataFrame([order_row("P1", "2021-10-02", i % 4, 1.0) for i in range(12)], ORDER_DDL).coalesce(1)
+    products = spark.createDataFrame([("P1",)], "product_id string")
+    judged = intake.judged_lines(lines, products)
+    assert "REPARTITION_BY_COL" in judged._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.qty_ordered, r.copies, r.status) for r in judged.collect()) == [(i, 3, "clean") for i in range(4)]
+
+
 def test_a_stop_between_the_two_tables_is_mended_by_a_rerun(spark, make_tables, messy, monkeypatch):
     folder = make_tables(messy, [product_row("P1", "Mug")])
     with monkeypatch.context() as patched:
