@@ -49,10 +49,14 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str)
 
 
 def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in which no benchmark item was found; rows have numbers of their own, as ids may be missing."""
+    """Documents in which no benchmark item was found; rows have numbers of their own, as ids may be missing.
+
+    The numbers of leaking rows are written first. Spark then knows how few they are and leaves the texts in place.
+    """
     rows = written(docs.withColumn("row", F.monotonically_increasing_id()), "rows")
     leaks = decontamination.benchmark_passages(rows, spark.read.parquet(f"{folder}/benchmark.parquet"), "row")
-    return rows.join(leaks.select("row").distinct(), "row", "left_anti").select(docs.columns)
+    leaking = written(leaks.select("row").distinct(), "leaking-rows")
+    return rows.join(leaking, "row", "left_anti").select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -47,3 +47,22 @@ def test_a_leaking_document_without_an_id_goes(spark, scratch):
     kept = corpus_pipeline.without_benchmark_leaks(spark, docs, folder)
     assert kept.columns == docs.columns
     assert sorted(map(tuple, kept.collect()), key=str) == [(5, clean), (None, clean)]
+
+
+def test_texts_stay_in_place_when_leaking_documents_go(spark, scratch):
+    # Made-up question and documents.
+    item = "Which of the four canals was dug before the great flood and by whom? The Heron Cut, by Tomas Vell."
+    folder = f"{scratch}/few-leaks"
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    texts = [made_up(k, 400) for k in range(40, 80)]
+    texts[7] += " " + item
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "16k")  # less than the texts have
+    try:
+        kept = corpus_pipeline.without_benchmark_leaks(spark, docs, folder)
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+        assert "hashpartitioning" not in plan, plan
+        assert sorted(r["doc_id"] for r in kept.collect()) == [k for k in range(40) if k != 7]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
