@@ -193,3 +193,35 @@ def test_dashboard_totals_shuffle_no_line_once_per_level(spark):
         k: (len(o), len(b), u, r) for k, (o, b, u, r) in want.items()}
     # Counting distinct values in Spark's own way multiplies the rows of every level before they are shuffled.
     assert "Expand" not in result._jdf.queryExecution().executedPlan().toString()
+
+
+def test_dashboard_totals_join_lines_once_and_bring_each_order_together_once(spark):
+    orders = spark.createDataFrame(
+        [("O1", "C1", "2021-10-02", "P1", 2, 10.0, "PM01"), ("O1", "C1", "2021-10-02", "P1", 2, 10.0, "PM01"),
+         (None, "C1", "2021-11-02", "P1", 1, 5.0, ""), ("", None, "2021-10-02", None, None, None, None),
+         ("O2", "C2", None, "P1", 7, 7.0, "PM01")],
+        "order_id string, customer_id string, order_date string, sku_id string, "
+        "qty_ordered bigint, before_discount double, payment_id string")
+    products = spark.createDataFrame([("P1", "Home"), ("P1", "Home"), (None, "Lost")], "product_id string, category string")
+    kept = []
+
+    def keep(lines):
+        kept.extend(lines.collect())
+        return spark.createDataFrame(kept, lines.schema)
+
+    result = dashboard.dashboard_totals(orders, products, keep)
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert len(kept) == 7 and "Join" not in plan
+    assert plan.count("Exchange hashpartitioning(order_id") == plan.count("Exchange hashpartitioning(customer_id") == 1
+    got = {tuple(r[:5]): tuple(r[5:]) for r in result.collect()}
+    assert got == {tuple(r[:5]): tuple(r[5:]) for r in dashboard.dashboard_totals(orders, products).collect()}
+    # Every line of P1 counts once for each of its two product rows; null ids count as no order or buyer.
+    assert got["all", True, None, True, None] == (2, 1, 10, 50.0)
+    assert got["2021-11", False, "Home", False, ""] == (0, 1, 2, 10.0)
+    assert got["2021-10", False, None, False, None] == (1, 0, None, None)
+
+
+def test_dashboard_job_keeps_no_lines_when_it_is_done(spark, make_tables):
+    held = spark.sparkContext._jsc.getPersistentRDDs().size()
+    jobs.run_dashboard_totals(spark, make_tables([order_row("P1", "2021-10-02", 2, 10.0, "O1")]), table="dashboard_kept")
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == held

dashboard_totals_report: join the order lines once and group each order in one shuffle

Symptom: over 5 million order lines (0.09 GB) the job shuffled 600 MB, and it read and joined the lines three times.
Evidence: units, orders and buyers each had a scan and a join with the products of their own (241 MB shuffled); the lines of each order and buyer were then shuffled twice, once to drop repeats and once to bring them together (353 MB).
Fix: the joined lines are kept on the workers' disks until the totals are written, and repeats are dropped while the lines of an order or buyer are brought together.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2041 -> 1687 s, shuffle 3.58 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 3.44 GB, longest task 34 -> 31 s, peak JVM execution memory of a task 520 -> 68 MB; at 6 GB of input CPU 14260 -> 10854 s, shuffle 38.65 -> 22.89 GB, spill 2.53 -> 0.00 GB, read 4.69 -> 23.84 GB, longest task 40 -> 23 s, peak JVM execution memory of a task 1745 -> 571 MB; with hot keys, at 1 GB of input CPU 2007 -> 1764 s, shuffle 3.23 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 3.67 GB, longest task 35 -> 33 s, peak JVM execution memory of a task 520 -> 68 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,8 @@ LEVELS = ["period", "all_categories", "category", "all_payments", "payment_id"]
 MONTHS = 13  # a year's months are numbered 1 to 12 after the year itself
 
 
-def dashboard_totals(orders: DataFrame, products: DataFrame) -> DataFrame:
+def dashboard_totals(orders: DataFrame, products: DataFrame,
+                     keep: Callable[[DataFrame], DataFrame] = lambda lines: lines) -> DataFrame:
     """Totals per month, year and overall, by category and payment method and over all of them.
 
     Distinct orders and buyers can't be added up from parts, so each level
@@ -23,12 +26,15 @@ def dashboard_totals(orders: DataFrame, products: DataFrame) -> DataFrame:
     those few sums added up. For orders and buyers, the different months,
     categories and payment methods of each are brought together, so that its
     levels are told apart in place and only their counts are shuffled.
+
+    The lines with their category are needed three times. ``keep`` can store
+    them and return what it stored, so that they are joined only once.
     """
     lines = with_day(orders.select("order_date", "order_id", "customer_id", "sku_id", "payment_id", "qty_ordered",
                                    money("before_discount").alias("revenue"))).where(F.col(DAY).isNotNull())
+    lines = lines.withColumn("month", F.year(DAY) * MONTHS + F.month(DAY)).drop("order_date", DAY)
     categories = products.select(F.col("product_id").alias("sku_id"), "category")
-    joined = (lines.join(categories, "sku_id", "left")
-              .withColumn("month", F.year(DAY) * MONTHS + F.month(DAY)))
+    joined = keep(lines.join(categories, "sku_id", "left").drop("sku_id"))
     parts = [_level_sums(joined), _level_counts(joined, "order_id", "orders"), _level_counts(joined, "customer_id", "buyers")]
     rows = parts[0].unionByName(parts[1], allowMissingColumns=True).unionByName(parts[2], allowMissingColumns=True)
     totals = rows.groupBy("number", *LEVELS[1:]).agg(
@@ -68,8 +74,8 @@ def _level_counts(joined: DataFrame, key: str, name: str) -> DataFrame:
     Within one value, a level is a single number: its period, then the places
     of its category and payment method in the value's own lists, 0 for all.
     """
-    cells = joined.where(F.col(key).isNotNull()).select(key, "month", "category", "payment_id").distinct()
-    keys = (cells.groupBy(key).agg(F.collect_list(F.struct("month", "category", "payment_id")).alias("cells"))
+    keys = (joined.where(F.col(key).isNotNull())
+            .groupBy(key).agg(F.collect_set(F.struct("month", "category", "payment_id")).alias("cells"))
             .select("cells", F.array_distinct("cells.category").alias("categories"),
                     F.array_distinct("cells.payment_id").alias("payments"), (F.size("cells") + 2).cast("long").alias("base")))
 
