@@ -41,6 +41,16 @@ def test_an_order_with_thousands_of_products_is_dealt_to_many_tasks(spark):
     assert [tuple(r)[2:] for r in pairs.where("product_a = 'P1' and product_b = 'P2'").collect()] == [(2, 2, 2, 1.0)]
 
 
+def test_lines_are_brought_together_by_order_once(spark):
+    lines = [("O1", "P1"), ("O1", "P1"), ("O1", ""), ("", "P1"), ("", ""), (None, "P1"), (None, "P2"), ("O1", None), ("O2", "P2")]
+    pairs = baskets.bought_together(spark.createDataFrame(lines, "order_id string, sku_id string"))
+    assert [tuple(r) for r in pairs.collect()] == [("", "P1", 2, 2, 2, 1.5)]
+    final = pairs._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    # Once for the products of each order, and once for the number of orders.
+    assert final.count("Exchange hashpartitioning(order_id") - final.count("ReusedExchange") <= 2, final
+    assert "Window" not in final
+
+
 def test_scores_of_ties_and_of_a_single_customer(spark):
     rows = [line("O1", "A", "P", "2022-01-05", 10.0), line("O2", "A", "P", "2022-03-01", None),
             line("O3", "B", "P", "2022-03-01 10:00:00", 10.0), line("O3", "B", "P", "2022-01-01", 0.5),

products_bought_together: gather an order's products in one shuffle and list its pairs there

Symptom: over 5 million order lines (0.09 GB) the query wrote 343 MB of shuffle data and read 542 MB.
Evidence: the distinct products of orders were shuffled twice for the counts (62 MB each), once more to number and join them by order (66 MB), and that last shuffle was read four times.
Fix: lines are grouped into one row per order with its distinct products, and pairs are listed from that row; only very large orders are still dealt to several tasks. Both null checks are now stated, so every use shares the same shuffle.
Effect: at 1 GB of input CPU 1374 -> 980 s, shuffle 4.16 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.35 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 537 -> 438 MB; at 6 GB of input CPU 6680 -> 4031 s, shuffle 27.29 -> 16.48 GB, spill 0.00 -> 0.03 GB, read 3.18 -> 2.12 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 705 -> 638 MB.

@@ -1,44 +1,43 @@
 """Products that are bought in the same order.
 
 An order is the set of its distinct products. Orders have a few products
-each, so joining their rows on the order id lists all pairs. A very large
+each, so all pairs are listed where an order's products lie. A very large
 order would list millions in one task: its products are dealt into parts,
 and each task pairs one part with the whole order.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 LARGE_ORDER = 500  # products from which on an order is dealt to several tasks
 
 
 def order_products(orders: DataFrame) -> DataFrame:
-    """Distinct ``order_id, sku_id`` of lines that have both, with the order's number of products ``size``."""
-    held = orders.select("order_id", "sku_id").dropna().distinct()
-    return held.withColumn("size", F.count("*").over(Window.partitionBy("order_id")))
+    """Each ``order_id`` with its distinct ``products``, from the lines that have both ids."""
+    lines = orders.where("order_id is not null and sku_id is not null")
+    return lines.groupBy("order_id").agg(F.collect_set("sku_id").alias("products"))
 
 
 def pairs_in_orders(held: DataFrame, large: int = LARGE_ORDER) -> DataFrame:
     """``product_a, product_b`` once for each order that holds both, the lower id first."""
-    def joined(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-        left = left.withColumnRenamed("sku_id", "product_a").select(*keys, "product_a")
-        right = right.withColumnRenamed("sku_id", "product_b").select(*keys, "product_b")
-        return left.join(right, keys).where("product_a < product_b").select("product_a", "product_b")
+    def paired(orders: DataFrame, part: str) -> DataFrame:
+        return (orders.select(F.explode(part).alias("product_a"), "products")
+                .select("product_a", F.explode("products").alias("product_b")).where("product_a < product_b"))
 
-    small, big = held.where(F.col("size") <= large), held.where(F.col("size") > large)
-    parts = F.ceil(F.col("size") / large)
-    return joined(small, small, ["order_id"]).unionByName(joined(
-        big.withColumn("part", F.pmod(F.xxhash64("sku_id"), parts)),
-        big.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))), ["order_id", "part"]))
+    size = F.size("products")
+    starts = F.sequence(F.lit(1), size, F.lit(large))
+    dealt = (held.where(size > large).withColumn("start", F.explode(starts)).repartition("order_id", "start")
+             .withColumn("part", F.slice("products", F.col("start"), large)))
+    return paired(held.where(size <= large), "products").unionByName(paired(dealt, "part"))
 
 
 def bought_together(orders: DataFrame, large: int = LARGE_ORDER) -> DataFrame:
     """Orders holding both products of a pair, and its lift over chance."""
     held = order_products(orders)
     together = pairs_in_orders(held, large).groupBy("product_a", "product_b").agg(F.count("*").alias("orders_together"))
-    alone = held.groupBy("sku_id").agg(F.count("*").alias("orders"))
+    alone = held.select(F.explode("products").alias("sku_id")).groupBy("sku_id").agg(F.count("*").alias("orders"))
     for side in ("a", "b"):
         together = together.join(
             alone.select(F.col("sku_id").alias(f"product_{side}"), F.col("orders").alias(f"orders_{side}")), f"product_{side}")
